@@ -19,10 +19,10 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], how:
     NULL order values rank below any value.
     """
     keys = list(keys)
-    order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    agg = F.max if how == "max" else F.min
-    packed = agg(F.struct(*[F.col(c) for c in order + rest])).alias("_pick")
+    rest = [c for c in df.columns if c not in keys]
+    rank = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    agg = F.max_by if how == "max" else F.min_by
+    packed = agg(F.struct(*[F.col(c) for c in rest]), rank).alias("_pick")
     out = df.groupBy(*keys).agg(packed).select(*keys, "_pick.*")
     return out.select(*df.columns)
 

@@ -26,6 +26,10 @@ METRIC_COLUMNS = [
     "disk_util_pct",
 ]
 
+# Column names of the results table, in table order.
+RESULTS_COLUMNS = ["uuid", "cluster_name", "infrastructure_type", "node_name", "test_name", "timestamp",
+                   *METRIC_COLUMNS, "runtime_ms", "error", "run_uuid", "created_at"]
+
 _METRIC_DDL = ", ".join(f"{m} DOUBLE" for m in METRIC_COLUMNS)
 
 RESULTS_DDL = (

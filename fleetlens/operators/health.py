@@ -216,3 +216,88 @@ def success_rate_alerts(rollup: DataFrame, floor: float = 90.0) -> DataFrame:
         (F.lit(100.0) - F.col("success_rate")).alias("not_succeeded_pct"),
         (F.col("success_rate") < floor).alias("alert"),
     )
+
+
+# ------------------------------------------------------- progress and verdicts
+
+def job_progress(jobs: DataFrame, window: str = "10 seconds") -> DataFrame:
+    """Build-job counters per (cluster, run, tumbling window) from each job's last observation in the window.
+
+    ``jobs`` are build-job observations (see ``build_jobs``); the last one of
+    a job in a window is the greatest (observed_ts, obs_id).
+    """
+    keyed = jobs.withColumn("window_start", F.window("observed_ts", window)["start"])
+    last = keyed.groupBy("cluster_name", "run_id", "window_start", "namespace", "name").agg(
+        F.max_by(F.struct("succeeded", "failed", "active"), F.struct("observed_ts", "obs_id")).alias("_last"))
+    return job_status_of(last.select("cluster_name", "run_id", "window_start", "namespace", "name", "_last.*"),
+                         ["cluster_name", "run_id", "window_start"]).drop("done")
+
+
+def poll_activity(jobs: DataFrame) -> DataFrame:
+    """Per poll (cluster, run, observed_ts): how many job observations still have active pods."""
+    return jobs.groupBy(*POLL).agg(F.count_if(F.col("active") > 0).alias("active_jobs"))
+
+
+def job_completion(polls: DataFrame, timeout_s: int = 3600) -> DataFrame:
+    """One verdict per build run from its per-poll activity.
+
+    'completed' at the earliest poll after the first whose jobs are all idle,
+    if it lies within ``timeout_s`` of the first poll; otherwise 'timed_out'
+    at first poll + ``timeout_s``.  ``polls`` has one row per poll with
+    ``active_jobs``; runs are bounded, so the per-run window is small.
+    """
+    w = Window.partitionBy("cluster_name", "run_id")
+    p = polls.withColumn("first_poll_ts", F.min("observed_ts").over(w))
+    deadline = F.col("first_poll_ts") + F.expr(f"INTERVAL {int(timeout_s)} SECONDS")
+    idle = (F.col("active_jobs") == 0) & (F.col("observed_ts") > F.col("first_poll_ts")) & (F.col("observed_ts") <= deadline)
+    runs = p.groupBy("cluster_name", "run_id", "first_poll_ts").agg(
+        F.min(F.when(idle, F.col("observed_ts"))).alias("_done"))
+    decided = F.coalesce("_done", F.col("first_poll_ts") + F.expr(f"INTERVAL {int(timeout_s)} SECONDS"))
+    return runs.select(
+        "cluster_name", "run_id",
+        F.when(F.col("_done").isNotNull(), "completed").otherwise("timed_out").alias("verdict"),
+        "first_poll_ts", decided.alias("decided_ts"),
+    ).withColumn("elapsed_s", (F.unix_micros("decided_ts") - F.unix_micros("first_poll_ts")) / 1e6)
+
+
+# Seconds an object may take to become ready, per kind.
+READINESS_DEADLINES = {"Namespace": 60, "Deployment": 600, "StatefulSet": 120}
+
+
+def readiness_observations(resources: DataFrame, controllers: DataFrame, pods: DataFrame) -> DataFrame:
+    """(cluster, run, kind, namespace, name, snapshot_ts, ready) for namespaces, deployments and StatefulSets.
+
+    Namespaces are ready when Active, deployments by the 'containers' rule,
+    StatefulSets when started.
+    """
+    keys = [*SNAPSHOT, "namespace", "name"]
+    ns = resources.where(F.col("kind") == "Namespace").select(
+        "cluster_name", "run_id", F.lit("Namespace").alias("kind"), F.col("namespace"), "name", "snapshot_ts",
+        F.coalesce(F.col("phase") == "Active", F.lit(False)).alias("ready"))
+    runs = controllers.select(*keys, "kind", "run_id").distinct()
+    dep = deployment_readiness(controllers, pods, rules=("containers",)).select(*keys, "ready").join(
+        runs.where(F.col("kind") == "Deployment"), keys)
+    sts = statefulset_started(controllers, pods).select(*keys, F.col("started").alias("ready")).join(
+        runs.where(F.col("kind") == "StatefulSet"), keys)
+    cols = ["cluster_name", "run_id", "kind", "namespace", "name", "snapshot_ts", "ready"]
+    return ns.select(*cols).unionByName(dep.select(*cols)).unionByName(sts.select(*cols))
+
+
+def readiness_verdicts(observations: DataFrame, snapshots: DataFrame, deadlines: dict = READINESS_DEADLINES) -> DataFrame:
+    """Per object of a run: time to ready, or timed_out when the run has a snapshot past the deadline, else pending.
+
+    ``snapshots`` lists (cluster_name, run_id, snapshot_ts) of the run.
+    """
+    obj = ["cluster_name", "run_id", "kind", "namespace", "name"]
+    per = observations.groupBy(*obj).agg(
+        F.min("snapshot_ts").alias("first_seen_ts"),
+        F.min(F.when(F.col("ready"), F.col("snapshot_ts"))).alias("ready_ts"))
+    last = snapshots.groupBy("cluster_name", "run_id").agg(F.max("snapshot_ts").alias("_last"))
+    j = per.join(last, ["cluster_name", "run_id"], "left")
+    limit = F.element_at(F.create_map(*[x for k, v in deadlines.items() for x in (F.lit(k), F.lit(v))]), F.col("kind"))
+    secs = (F.unix_micros("ready_ts") - F.unix_micros("first_seen_ts")) / 1e6
+    waited = (F.unix_micros("_last") - F.unix_micros("first_seen_ts")) / 1e6
+    ready_in_time = F.col("ready_ts").isNotNull() & (secs <= limit)
+    verdict = F.when(ready_in_time, "ready").when(waited > limit, "timed_out").otherwise("pending")
+    return j.select(*obj, "first_seen_ts", "ready_ts", F.when(ready_in_time, secs).alias("seconds"),
+                    verdict.alias("verdict"))

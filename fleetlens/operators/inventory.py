@@ -169,34 +169,54 @@ CENSUS_MEASURES = [
 ]
 
 
-def _long_totals(df: DataFrame, kind: str, measures: dict[str, Column], where: Column) -> DataFrame:
-    cells = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(m).alias("measure"), c.cast("bigint").alias("value"))
-                      for m, c in measures.items()])
-    return df.where(where).select(*SNAPSHOT, F.inline(cells))
+def census_totals(resources: DataFrame, pods: DataFrame, selector: str = DEFAULT_SELECTOR) -> DataFrame:
+    """The snapshot totals of all six inventories as one wide row per snapshot, in a single pass.
+
+    Each resource row is de-duplicated once (the same eligibility and keys as
+    the individual inventories), joined to the selected namespaces, and
+    every measure is one conditional aggregate; pods take a second pass.
+    """
+    kind, labelled = F.col("kind"), matches(selector)
+    eligible = resources.where(
+        kind.isin("ConfigMap", "Secret", "BaselineAdminNetworkPolicy")
+        | (kind.isin("NetworkPolicy", "Image", "AdminNetworkPolicy") & labelled))
+    one = dedupe(eligible, [*SNAPSHOT, "kind", "namespace", "name"], "row_id")
+    ns = selected_namespaces(resources, selector).withColumn("_in_scope", F.lit(True))
+    j = one.join(ns, NS_KEY, "left")
+    scoped = F.coalesce(F.col("_in_scope"), F.lit(False))
+    type_label = F.col("labels").getItem("type")
+
+    def count(cond: Column) -> Column:
+        return F.count_if(cond)
+
+    def rules(col: str, cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, _rule_count(col))), F.lit(0))
+
+    cm, sec, np_ = (kind == "ConfigMap") & scoped, (kind == "Secret") & scoped, (kind == "NetworkPolicy") & scoped
+    per_snapshot = j.groupBy(*SNAPSHOT).agg(
+        count(cm).alias("configmaps_total"),
+        count(cm & (type_label == "small-configmap")).alias("configmaps_small"),
+        count(cm & (type_label == "large-configmap")).alias("configmaps_large"),
+        count(sec).alias("secrets_total"),
+        count(sec & (type_label == "small-secret")).alias("secrets_small"),
+        count(sec & (type_label == "large-secret")).alias("secrets_large"),
+        count(np_).alias("network_policies_policies"),
+        rules("ingress", np_).alias("network_policies_ingress_rules"),
+        rules("egress", np_).alias("network_policies_egress_rules"),
+        count(kind == "Image").alias("images_images"),
+        count(kind == "AdminNetworkPolicy").alias("admin_policies_policies"),
+        F.max((kind == "BaselineAdminNetworkPolicy").cast("int")).alias("admin_policies_has_baseline"),
+    )
+    scoped_pods = dedupe(scope_to_namespaces(pods, resources, selector), [*NS_KEY, "name"], "row_id")
+    pod_totals = scoped_pods.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("pods_total"))
+    return _snapshots(resources, pods).join(per_snapshot, SNAPSHOT, "left").join(pod_totals, SNAPSHOT, "left")
 
 
 def resource_census(resources: DataFrame, pods: DataFrame, selector: str = DEFAULT_SELECTOR) -> DataFrame:
     """The snapshot totals of all six inventories as (kind, measure, value) rows, 0 where none."""
-    total = F.col("namespace").isNull()
-    parts = [
-        _long_totals(pod_inventory(pods, resources, selector), "pods", {"total": F.col("pods")},
-                     F.col("level") == "total"),
-        _long_totals(configmap_inventory(resources, selector), "configmaps",
-                     {m: F.col(m) for m in ("total", "small", "large")}, total),
-        _long_totals(secret_inventory(resources, selector), "secrets",
-                     {m: F.col(m) for m in ("total", "small", "large")}, total),
-        _long_totals(network_policy_inventory(resources, selector), "network_policies",
-                     {m: F.col(m) for m in ("policies", "ingress_rules", "egress_rules")}, total),
-        _long_totals(image_inventory(resources, selector), "images", {"images": F.col("images")},
-                     F.col("name").isNull()),
-        _long_totals(admin_policy_inventory(resources, selector), "admin_policies",
-                     {"policies": F.col("policies"), "has_baseline": F.col("has_baseline").cast("int")},
-                     F.col("name").isNull()),
-    ]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    grid = _snapshots(resources, pods).select(*SNAPSHOT, F.inline(F.array(*[
-        F.struct(F.lit(k).alias("kind"), F.lit(m).alias("measure")) for k, m in CENSUS_MEASURES])))
-    return grid.join(values, [*SNAPSHOT, "kind", "measure"], "left").select(
-        *SNAPSHOT, "kind", "measure", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"))
+    wide = census_totals(resources, pods, selector)
+    cells = F.array(*[
+        F.struct(F.lit(k).alias("kind"), F.lit(m).alias("measure"),
+                 F.coalesce(F.col(f"{k}_{m}"), F.lit(0)).cast("bigint").alias("value"))
+        for k, m in CENSUS_MEASURES])
+    return wide.select(*SNAPSHOT, F.inline(cells))

@@ -27,7 +27,7 @@ from fleetlens.functions.labels import matches
 from fleetlens.operators import health
 from fleetlens.plans import ingest
 from fleetlens.schemas import schema_of
-from fleetlens.sources.tables import read_table, table_path
+from fleetlens.sources.tables import read_table, spread, table_path
 
 WATERMARK = "30 seconds"
 
@@ -179,7 +179,7 @@ def results_stream_ingest(spark: SparkSession, root: str, out: str, max_files: i
     history, rejects = f"{out}/results", f"{out}/rejects"
 
     def load(df: DataFrame, batch_id: int) -> None:
-        ingest.ingest_captures(df, clusters, history, rejects)
+        ingest.ingest_captures(spread(df), clusters, history, rejects)
 
     run_available(stream_table(spark, root, "captures", max_files), "append", load, f"{out}/_checkpoint_ingest")
     return ingest.read_history(spark, history)

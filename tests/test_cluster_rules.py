@@ -146,3 +146,44 @@ def test_job_completion_verdicts(spark):
     slow = frame(spark, "job_polls", [_poll(1, t, "ns", "j", a=1), _poll(2, t + dt.timedelta(seconds=3601), "ns", "j", a=0)])
     v = health.job_completion(health.poll_activity(health.build_jobs(slow))).collect()[0]
     assert (v.verdict, v.elapsed_s) == ("timed_out", 3600.0)
+
+
+def _census_from_inventories(resources, pods):
+    """The census spelled out as the union of the six inventories' snapshot rows (brute force)."""
+    from pyspark.sql import functions as F
+
+    def long(df, kind, measures, where):
+        return df.where(where).select(
+            "cluster_name", "snapshot_ts",
+            F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(m).alias("measure"),
+                                         F.col(c).cast("bigint").alias("value")) for m, c in measures])))
+
+    total = F.col("namespace").isNull()
+    parts = [
+        long(inventory.pod_inventory(pods, resources), "pods", [("total", "pods")], F.col("level") == "total"),
+        long(inventory.configmap_inventory(resources), "configmaps", [(m, m) for m in ("total", "small", "large")], total),
+        long(inventory.secret_inventory(resources), "secrets", [(m, m) for m in ("total", "small", "large")], total),
+        long(inventory.network_policy_inventory(resources), "network_policies",
+             [(m, m) for m in ("policies", "ingress_rules", "egress_rules")], total),
+        long(inventory.image_inventory(resources), "images", [("images", "images")], F.col("name").isNull()),
+        long(inventory.admin_policy_inventory(resources).withColumn("hb", F.col("has_baseline").cast("int")),
+             "admin_policies", [("policies", "policies"), ("has_baseline", "hb")], F.col("name").isNull()),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def test_census_equals_the_inventories(spark, data_dir):
+    from fleetlens.sources.tables import read_table
+
+    for folder in ("sf0.01", "odd"):
+        res, pods = read_table(spark, f"{data_dir}/{folder}", "resources"), read_table(spark, f"{data_dir}/{folder}", "pods")
+        census = inventory.resource_census(res, pods)
+        brute = _census_from_inventories(res, pods)
+        keys = ["cluster_name", "snapshot_ts", "kind", "measure"]
+        joined = census.join(brute.withColumnRenamed("value", "expected"), keys, "left")
+        assert joined.where("expected IS NOT NULL AND value <> expected").count() == 0
+        assert joined.where("expected IS NULL AND value <> 0").count() == 0
+        assert brute.join(census, keys, "left_anti").count() == 0

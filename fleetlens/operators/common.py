@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import METRIC_BY_KEY, Metric
@@ -55,3 +55,27 @@ def better_of(metric: Column) -> Column:
 def dedupe(df: DataFrame, keys: Sequence[str], tiebreak: str) -> DataFrame:
     """One row per key, the one with the least ``tiebreak`` value (copies of a row collapse)."""
     return pick_per_key(df, keys, [tiebreak], how="min")
+
+
+def previous_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], item: str,
+                         bucket: Column) -> DataFrame:
+    """Add ``previous_<item>``: the item just before each row in ``order`` within ``keys``.
+
+    A plain ``lag`` over a window partitioned by ``keys`` sorts a whole key in
+    one task, which a hot key cannot afford.  Here rows are windowed per
+    (keys, bucket) instead, where ``bucket`` is a coarse, order-compatible
+    value such as the day of the first ordering column; the first row of a
+    bucket takes the last item of the nearest earlier bucket, looked up in a
+    table holding one row per (keys, bucket).
+    """
+    keys = list(keys)
+    prev = f"previous_{item}"
+    b = df.withColumn("_bucket", bucket)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    b = b.withColumn("_prev_in_bucket", F.lag(item).over(in_bucket))
+    last = b.groupBy(*keys, "_bucket").agg(F.max_by(item, F.struct(*order)).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    carry = last.withColumn("_prev_bucket_last", F.lag("_last").over(across)).drop("_last")
+    out = b.join(carry, [*keys, "_bucket"], "left")
+    return out.withColumn(prev, F.coalesce("_prev_in_bucket", "_prev_bucket_last")).drop(
+        "_bucket", "_prev_in_bucket", "_prev_bucket_last")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import BASELINE_METRICS, COMPARE_METRICS, TREND_METRICS
-from fleetlens.operators.common import better_of, long_metrics, pick_per_key
+from fleetlens.operators.common import better_of, long_metrics, pick_per_key, previous_in_sequence
 from fleetlens.operators.history import latest_results, recent_results
 from fleetlens.sources.tables import clean_results
 
@@ -162,15 +162,17 @@ def metric_trends(results: DataFrame, limit: int = 10) -> DataFrame:
 def fleet_regression_scan(results: DataFrame, tolerance: float = 5.0) -> DataFrame:
     """Compare every run of each cluster with the cluster's previous run; list regressed metrics.
 
-    A run's time is its earliest timestamp (ties by run_uuid).  Each side is
+    A run's time is its earliest timestamp (ties by run_uuid); runs are put in
+    sequence per (cluster, day) so a cluster with most of the runs is not
+    sorted in one task.  Each side is
     restricted to its own run and uses, per test, the error-free row with the
     greatest (timestamp, uuid); the baseline rules then apply with the
     previous run as baseline.
     """
     df = clean_results(results).where(F.col("run_uuid").isNotNull())
     runs = df.groupBy("cluster_name", "run_uuid").agg(F.min("timestamp").alias("run_ts"))
-    w = Window.partitionBy("cluster_name").orderBy("run_ts", "run_uuid")
-    seq = runs.withColumn("previous_run_uuid", F.lag("run_uuid").over(w)).where(F.col("previous_run_uuid").isNotNull())
+    seq = previous_in_sequence(runs, ["cluster_name"], ["run_ts", "run_uuid"], "run_uuid",
+                               F.date_trunc("day", "run_ts")).where(F.col("previous_run_uuid").isNotNull())
     good = df.where(F.col("error").isNull())
     best = pick_per_key(good, ["cluster_name", "run_uuid", "test_name"], ["timestamp", "uuid"])
     long = long_metrics(best, BASELINE_METRICS, ["cluster_name", "run_uuid", "test_name"])

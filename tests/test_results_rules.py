@@ -113,3 +113,19 @@ def test_fleet_regression_scan_previous_run(spark):
             result("c", run="r3", ts=T0 + dt.timedelta(days=2), test="t", iops_read=81.0)]
     out = compare.fleet_regression_scan(results_df(spark, rows)).collect()
     assert [(r.run_uuid, r.previous_run_uuid, r.metric) for r in out] == [("r2", "r1", "iops_read")]
+
+
+def test_previous_in_sequence_matches_plain_lag(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators.common import previous_in_sequence
+
+    # runs of two keys spread over several days, some days empty, ties on time broken by id
+    rows = [("k1" if i % 3 else "k2", dt.datetime(2026, 1, 1) + dt.timedelta(hours=7 * i + (i % 5)), f"r{i:03d}")
+            for i in range(60)] + [("k1", dt.datetime(2026, 1, 1), "r999")]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, run string")
+    fast = previous_in_sequence(df, ["k"], ["ts", "run"], "run", F.date_trunc("day", "ts"))
+    plain = df.withColumn("previous_run", F.lag("run").over(Window.partitionBy("k").orderBy("ts", "run")))
+    assert sorted(map(tuple, fast.select("k", "run", "previous_run").collect())) == sorted(
+        map(tuple, plain.select("k", "run", "previous_run").collect()))

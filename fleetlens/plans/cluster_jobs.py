@@ -26,8 +26,8 @@ def scope_to_namespaces(spark: SparkSession, root: str) -> DataFrame:
         "row_id", "cluster_name", "snapshot_ts", "kind", "namespace", "name")
 
 
-def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Object counts per snapshot table and kind: a typed read of all four snapshot tables."""
+def snapshot_object_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Object counts per snapshot table, snapshot and kind over the four snapshot tables."""
     parts = []
     for name in ("pods", "controllers", "resources", "nodes"):
         df = _t(spark, root, name)

@@ -79,3 +79,26 @@ def previous_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str
     out = b.join(carry, [*keys, "_bucket"], "left")
     return out.withColumn(prev, F.coalesce("_prev_in_bucket", "_prev_bucket_last")).drop(
         "_bucket", "_prev_in_bucket", "_prev_bucket_last")
+
+
+def running_max(df: DataFrame, keys: Sequence[str], position: str, value: Column, out: str,
+                span: int = 4096) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the key's rows at or before each row's integer ``position``.
+
+    A running window over a whole key sorts that key in one task.  Here the
+    positions are cut into spans of ``span``: rows are windowed per (key,
+    span), and each span adds the maximum of all earlier spans, taken from a
+    running window over one row per (key, span).  No task holds more than a
+    span of one key plus that key's span summaries.  Positions must be unique
+    within a key.
+    """
+    keys = list(keys)
+    b = df.withColumn("_span", F.floor(F.col(position) / span)).withColumn("_v", value)
+    in_span = Window.partitionBy(*keys, "_span").orderBy(position).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_in_span", F.max("_v").over(in_span))
+    spans = b.groupBy(*keys, "_span").agg(F.max("_v").alias("_span_max"))
+    before = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    carry = spans.select(*keys, "_span", F.max("_span_max").over(before).alias("_before"))
+    out_df = b.join(carry, [*keys, "_span"], "left")
+    return out_df.withColumn(out, F.greatest("_in_span", "_before")).drop("_span", "_v", "_in_span", "_before")

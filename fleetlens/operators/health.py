@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import pct
@@ -36,18 +36,29 @@ def control_plane_nodes(nodes: DataFrame, by_name: bool = False) -> DataFrame:
     Nodes with the control-plane role label count; only when a snapshot has
     none do nodes with the legacy master label.  ``by_name`` instead selects
     nodes with 'master' as one dash-separated part of their name.
+
+    The per-snapshot facts (any control-plane node, first name of each kind)
+    are one aggregate joined back, not a window, so a snapshot with very many
+    nodes is combined on the map side and split by the skew-join rule.
     """
     one = dedupe(nodes.select(*SNAPSHOT, "name", "labels", "row_id"), [*SNAPSHOT, "name"], "row_id")
     if by_name:
-        picked = one.where(F.array_contains(F.split("name", "-"), "master"))
+        cp = F.array_contains(F.split("name", "-"), "master")
+        master = F.lit(False)
     else:
         cp = F.coalesce(F.map_contains_key("labels", F.lit(CONTROL_PLANE_LABEL)), F.lit(False))
         master = F.coalesce(F.map_contains_key("labels", F.lit(MASTER_LABEL)), F.lit(False))
-        w = Window.partitionBy(*SNAPSHOT)
-        flagged = one.withColumn("_cp", cp).withColumn("_any_cp", F.max("_cp").over(w))
-        picked = flagged.where(F.when(F.col("_any_cp"), F.col("_cp")).otherwise(master))
-    order = Window.partitionBy(*SNAPSHOT).orderBy("name")
-    return picked.select(*SNAPSHOT, "name", (F.row_number().over(order) == 1).alias("is_default"))
+    flags = one.select(*SNAPSHOT, "name", cp.alias("_cp"), master.alias("_master")).where(
+        F.col("_cp") | F.col("_master"))
+    per_snapshot = flags.groupBy(*SNAPSHOT).agg(
+        F.max("_cp").alias("_any_cp"),
+        F.min(F.when(F.col("_cp"), F.col("name"))).alias("_first_cp"),
+        F.min(F.when(F.col("_master"), F.col("name"))).alias("_first_master"))
+    both = flags.join(per_snapshot, SNAPSHOT)
+    use_cp = F.col("_any_cp")
+    picked = both.where(F.when(use_cp, F.col("_cp")).otherwise(F.col("_master")))
+    first = F.when(use_cp, F.col("_first_cp")).otherwise(F.col("_first_master"))
+    return picked.select(*SNAPSHOT, "name", (F.col("name") == first).alias("is_default"))
 
 
 def _distinct_pods(pods: DataFrame) -> DataFrame:
@@ -244,10 +255,11 @@ def job_completion(polls: DataFrame, timeout_s: int = 3600) -> DataFrame:
     'completed' at the earliest poll after the first whose jobs are all idle,
     if it lies within ``timeout_s`` of the first poll; otherwise 'timed_out'
     at first poll + ``timeout_s``.  ``polls`` has one row per poll with
-    ``active_jobs``; runs are bounded, so the per-run window is small.
+    ``active_jobs``.  The first poll of a run is an aggregate joined back, so
+    a run with very many polls is never gathered into one task.
     """
-    w = Window.partitionBy("cluster_name", "run_id")
-    p = polls.withColumn("first_poll_ts", F.min("observed_ts").over(w))
+    first = polls.groupBy("cluster_name", "run_id").agg(F.min("observed_ts").alias("first_poll_ts"))
+    p = polls.join(first, ["cluster_name", "run_id"])
     deadline = F.col("first_poll_ts") + F.expr(f"INTERVAL {int(timeout_s)} SECONDS")
     idle = (F.col("active_jobs") == 0) & (F.col("observed_ts") > F.col("first_poll_ts")) & (F.col("observed_ts") <= deadline)
     runs = p.groupBy("cluster_name", "run_id", "first_poll_ts").agg(

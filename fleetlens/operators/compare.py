@@ -36,7 +36,8 @@ def compare_clusters(results: DataFrame, pairs: DataFrame | None = None) -> Data
     skipped when either side is NULL.  ``pairs`` has columns first_cluster,
     second_cluster; by default every ordered pair of distinct clusters.
     """
-    long = long_metrics(latest_results(results), COMPARE_METRICS, ["cluster_name", "test_name"])
+    latest = latest_results(results, [m.key for m in COMPARE_METRICS])
+    long = long_metrics(latest, COMPARE_METRICS, ["cluster_name", "test_name"])
     j = _sides(long, pairs, "first_cluster", "second_cluster", ["test_name", "metric"])
     diff = F.col("_b") - F.col("_a")
     up = better_of(F.col("metric")) == "higher"
@@ -77,7 +78,8 @@ def compare_to_baseline(
     otherwise 'improved' or 'regressed' by the metric's better direction.
     With no clusters named, every ordered pair of distinct clusters is checked.
     """
-    long = long_metrics(latest_results(results), BASELINE_METRICS, ["cluster_name", "test_name"])
+    latest = latest_results(results, [m.key for m in BASELINE_METRICS])
+    long = long_metrics(latest, BASELINE_METRICS, ["cluster_name", "test_name"])
     if baseline is not None and current is not None:
         spark = results.sparkSession
         pairs = spark.createDataFrame([(baseline, current)], "baseline_cluster string, current_cluster string")
@@ -173,7 +175,8 @@ def fleet_regression_scan(results: DataFrame, tolerance: float = 5.0) -> DataFra
     runs = df.groupBy("cluster_name", "run_uuid").agg(F.min("timestamp").alias("run_ts"))
     seq = previous_in_sequence(runs, ["cluster_name"], ["run_ts", "run_uuid"], "run_uuid",
                                F.date_trunc("day", "run_ts")).where(F.col("previous_run_uuid").isNotNull())
-    good = df.where(F.col("error").isNull())
+    good = df.where(F.col("error").isNull()).select(
+        "cluster_name", "run_uuid", "test_name", "timestamp", "uuid", *[m.key for m in BASELINE_METRICS])
     best = pick_per_key(good, ["cluster_name", "run_uuid", "test_name"], ["timestamp", "uuid"])
     long = long_metrics(best, BASELINE_METRICS, ["cluster_name", "run_uuid", "test_name"])
     cur = long.select("cluster_name", "run_uuid", "test_name", "metric", F.col("value").alias("current_value"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,15 +37,23 @@ def results_history(results: DataFrame, cluster: str | None = None, test: str |
     return df.orderBy("cluster_name", F.desc("timestamp"), F.desc("uuid"))
 
 
-def latest_results(results: DataFrame) -> DataFrame:
+def latest_results(results: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The newest error-free result of every (cluster, test); ties go to the greater uuid.
 
     Failed rows are dropped before ranking and the node is not part of the key.
+    ``columns`` limits the carried value columns (keys, timestamp and uuid
+    always come along): the winner is packed into one struct, which the
+    optimizer cannot prune afterwards, so callers needing a few metrics name
+    them and the scan reads only those.
     """
     good = clean_results(results).where(F.col("error").isNull())
+    if columns is not None:
+        keep = ["cluster_name", "test_name", "timestamp", "uuid"]
+        good = good.select(*keep, *[c for c in columns if c not in keep])
     out = pick_per_key(good, ["cluster_name", "test_name"], ["timestamp", "uuid"])
-    return _front(out, ["cluster_name", "test_name", "uuid", "node_name", "timestamp", "iops_read",
-                        "iops_write", "lat_clat_avg_us", "run_uuid"])
+    first = ["cluster_name", "test_name", "uuid", "node_name", "timestamp", "iops_read", "iops_write",
+             "lat_clat_avg_us", "run_uuid"]
+    return _front(out, [c for c in first if c in out.columns])
 
 
 def recent_results(results: DataFrame, limit: int = 10) -> DataFrame:

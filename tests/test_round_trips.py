@@ -99,3 +99,43 @@ def test_stream_ingest_restart_adds_nothing(spark, data_dir, scratch):
     assert first == again > 0
     batch = ingest.accepted_rows(ingest.parse_captures(read_table(spark, root, "captures"), read_table(spark, root, "clusters")))
     assert batch.count() == first
+
+
+def test_report_files_hold_many_runs_or_one(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    results = read_table(spark, root, "results")
+    docs = reports.run_documents(results, read_table(spark, root, "thresholds"), read_table(spark, root, "nodes"))
+    runs = results.where("run_uuid IS NOT NULL").select("run_uuid").distinct().count()
+    packed = reports.write_run_reports(docs, f"{scratch}/packed", "json", docs_per_file=5)
+    per_file = [r["count"] for r in packed.groupBy("path").count().collect()]
+    assert sum(per_file) == runs and max(per_file) <= 5 and len(per_file) < runs
+    single = reports.write_run_reports(docs, f"{scratch}/single", "yaml", one_file_per_run=True)
+    assert single.select("path").distinct().count() == runs
+    assert all(f"/run={r.run_uuid}/" in r.path for r in single.collect())
+    back, rejects = reports.read_run_reports(spark, f"{scratch}/single")
+    assert rejects.count() == 0 and back.count() == runs
+
+
+def test_report_archive_of_mixed_files(spark, scratch):
+    import json
+    import os
+
+    os.makedirs(f"{scratch}/mixed", exist_ok=True)
+    # Made up for the test: report documents with one result each, in the layouts an archive may hold.
+    def doc(run):
+        return {"run_uuid": run, "cluster_name": "c", "results": [{"uuid": f"u-{run}", "run_uuid": run,
+                                                                   "cluster_name": "c", "test_name": "t"}]}
+    with open(f"{scratch}/mixed/indented.json", "w") as fh:
+        json.dump(doc("a"), fh, indent=2)
+    with open(f"{scratch}/mixed/lines.json", "w") as fh:
+        fh.write(json.dumps(doc("b")) + "\n\n" + json.dumps(doc("c")) + "\n")
+    with open(f"{scratch}/mixed/stream.yaml", "w") as fh:
+        fh.write("---\nrun_uuid: d\nresults:\n- uuid: u-d\n  run_uuid: d\n---\nrun_uuid: e\nresults: []\n")
+    with open(f"{scratch}/mixed/half.json", "w") as fh:
+        fh.write(json.dumps(doc("f")) + "\n" + '{"run_uuid": "g", "results": [' + "\n")
+    with open(f"{scratch}/mixed/trailing.json", "w") as fh:
+        fh.write(json.dumps(doc("h")) + " and more")
+    docs, rejects = reports.read_run_reports(spark, f"{scratch}/mixed")
+    assert sorted(r.run_uuid for r in docs.collect()) == ["a", "b", "c", "d", "e"]
+    assert sorted(os.path.basename(r.path) for r in rejects.collect()) == ["half.json", "trailing.json"]
+    assert sorted(r.uuid for r in reports.report_results(docs).collect()) == ["u-a", "u-b", "u-c", "u-d"]

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -51,3 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/fleetlens-out/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes ``df`` only once
+    (a reliable RDD checkpoint recomputes an unpersisted input to write it)
+    and stores it as Parquet, so later readers prune columns.  The data
+    survives the loss of any executor.
+    """
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

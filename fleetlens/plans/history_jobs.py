@@ -109,3 +109,11 @@ def latest_threshold_misses(spark: SparkSession, root: str) -> DataFrame:
     latest = history.latest_results(_results(spark, root))
     checks = validate.validate_thresholds(latest, read_table(spark, root, "thresholds"))
     return validate.validation_summary(checks, by="cluster_name")
+
+
+def cluster_threshold_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a cluster's disks degrade over time: per cluster, metric and month, the share of threshold
+    checks failing over every good result of the history, and its change from the previous month."""
+    checks = validate.validate_thresholds(_results(spark, root), read_table(spark, root, "thresholds"),
+                                          keep=["timestamp"])
+    return validate.threshold_trend(checks)

@@ -129,3 +129,17 @@ def test_previous_in_sequence_matches_plain_lag(spark):
     plain = df.withColumn("previous_run", F.lag("run").over(Window.partitionBy("k").orderBy("ts", "run")))
     assert sorted(map(tuple, fast.select("k", "run", "previous_run").collect())) == sorted(
         map(tuple, plain.select("k", "run", "previous_run").collect()))
+
+
+def test_threshold_trend_by_month(spark):
+    jan, feb, apr = dt.datetime(2026, 1, 5), dt.datetime(2026, 2, 1), dt.datetime(2026, 4, 30, 23, 59)
+    rows = [result("a", test="t", ts=jan, sync_p99_us=5.0), result("b", test="t", ts=jan, sync_p99_us=50.0),
+            result("c", test="t", ts=feb, sync_p99_us=12.0), result("d", test="t", ts=apr, sync_p99_us=50.0),
+            result("e", test="t", ts=apr, sync_p99_us=None), result("f", test="t", ts=apr, error="boom")]
+    rules = frame(spark, "thresholds", [("r1", "t", "sync_p99_us", "max", 10.0)])
+    checks = validate.validate_thresholds(results_df(spark, rows), rules, keep=["timestamp"])
+    got = {r.month.month: r for r in validate.threshold_trend(checks).collect()}
+    assert sorted(got) == [1, 2, 4]
+    assert (got[1].checks, got[1].failed, got[1].failed_pct, got[1].previous_failed_pct) == (2, 1, 50.0, None)
+    assert (got[2].warnings, got[2].failed_pct, got[2].change_pts) == (1, 0.0, -50.0)
+    assert (got[4].checks, got[4].failed_pct, got[4].previous_failed_pct, got[4].change_pts) == (1, 100.0, 0.0, 100.0)

@@ -47,6 +47,24 @@ def test_merge_is_idempotent(spark, data_dir, scratch):
     assert once.agg(F.sum("n_copies")).first()[0] == batch.count()
 
 
+def test_merge_touches_only_the_batch_clusters(spark, scratch):
+    import datetime as dt
+
+    from tests.rows import result, results_df
+
+    t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    first = results_df(spark, [result("a1", cluster="a", ts=t0, iops_read=1.0),
+                               result("a2", cluster="a", ts=t0, iops_read=2.0),
+                               result("b1", cluster="b", ts=t0, iops_read=3.0)])
+    ingest.merge_into(first, None, f"{scratch}/v1")
+    second = results_df(spark, [result("b0", cluster="b", ts=t0, iops_read=9.0, created=t0),
+                                result("b2", cluster="b", ts=t1, iops_read=4.0)])
+    merged = ingest.merge_into(second, f"{scratch}/v1", f"{scratch}/v2")
+    got = {(r.cluster_name, r.uuid): (r.iops_read, r.n_copies) for r in merged.collect()}
+    # cluster a is copied as stored; in b the earlier load (created_at set) wins and the new time is added
+    assert got == {("a", "a1"): (1.0, 2), ("b", "b0"): (9.0, 1), ("b", "b2"): (4.0, 1)}
+
+
 @pytest.mark.parametrize("fmt", ["json", "yaml"])
 def test_report_round_trip(spark, data_dir, scratch, fmt):
     root = f"{data_dir}/sf0.001"

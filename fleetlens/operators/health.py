@@ -189,6 +189,33 @@ def build_jobs(job_polls: DataFrame, selector: str = BUILD_JOB_SELECTOR) -> Data
                       *[F.coalesce(c, F.lit(0)).alias(c) for c in ("succeeded", "failed", "active")])
 
 
+def job_durations(job_polls: DataFrame, selector: str = BUILD_JOB_SELECTOR, accuracy: int = 10000) -> DataFrame:
+    """Per build run and namespace: how long the build jobs took, to find slow namespaces.
+
+    A job's duration runs from its first observation to the first poll that
+    shows it done (no active pod, at least one succeeded or failed); a job
+    never seen done has none and counts only in ``jobs``.  The median and
+    90th percentile come from ``percentile_approx`` with ``accuracy``, a
+    sketch of fixed size per group, so a namespace with very many jobs needs
+    no more memory than a small one; each is a duration some job had, off
+    by at most 1/accuracy of the namespace's jobs in rank.
+    """
+    jobs = build_jobs(job_polls, selector)
+    done = (F.col("active") == 0) & ((F.col("succeeded") + F.col("failed")) > 0)
+    per_job = jobs.groupBy("cluster_name", "run_id", "namespace", "name").agg(
+        F.min("observed_ts").alias("_first"), F.min(F.when(done, F.col("observed_ts"))).alias("_done"))
+    seconds = (F.unix_micros("_done") - F.unix_micros("_first")) / 1e6
+    d = per_job.withColumn("duration_s", seconds)
+    return d.groupBy("cluster_name", "run_id", "namespace").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.count("duration_s").alias("done_jobs"),
+        F.percentile_approx("duration_s", 0.5, accuracy).alias("p50_s"),
+        F.percentile_approx("duration_s", 0.9, accuracy).alias("p90_s"),
+        F.avg("duration_s").alias("mean_s"),
+        F.max("duration_s").alias("max_s"),
+    )
+
+
 def job_rollup(job_polls: DataFrame, selector: str = BUILD_JOB_SELECTOR) -> DataFrame:
     """Per poll and namespace, plus one overall row per poll: jobs, pod counters and pooled success rate."""
     jobs = build_jobs(job_polls, selector)

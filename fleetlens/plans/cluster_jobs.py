@@ -107,6 +107,11 @@ def job_rollup(spark: SparkSession, root: str) -> DataFrame:
     return health.job_rollup(_t(spark, root, "job_polls"))
 
 
+def job_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Build-job durations per run and namespace over every poll of the folder."""
+    return health.job_durations(_t(spark, root, "job_polls"))
+
+
 def job_status(spark: SparkSession, root: str) -> DataFrame:
     return health.job_status(_t(spark, root, "job_polls"))
 

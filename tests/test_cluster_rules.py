@@ -187,3 +187,34 @@ def test_census_equals_the_inventories(spark, data_dir):
         assert joined.where("expected IS NOT NULL AND value <> expected").count() == 0
         assert joined.where("expected IS NULL AND value <> 0").count() == 0
         assert brute.join(census, keys, "left_anti").count() == 0
+
+
+def test_job_durations_match_brute_force(spark, data_dir):
+    import math
+
+    from fleetlens.operators import health as H
+    from fleetlens.sources.tables import read_table
+
+    polls = read_table(spark, f"{data_dir}/odd", "job_polls")
+    got = {(r.cluster_name, r.run_id, r.namespace): r for r in H.job_durations(polls).collect()}
+    first, done = {}, {}
+    for o in H.build_jobs(polls).collect():
+        key = (o.cluster_name, o.run_id, o.namespace, o.name)
+        first[key] = min(first.get(key, o.observed_ts), o.observed_ts)
+        if o.active == 0 and o.succeeded + o.failed > 0:
+            done[key] = min(done.get(key, o.observed_ts), o.observed_ts)
+    groups = {}
+    for key, t0 in first.items():
+        d = (done[key] - t0).total_seconds() if key in done else None
+        groups.setdefault(key[:3], []).append(d)
+    assert set(got) == set(groups)
+    for key, durations in groups.items():
+        r, xs = got[key], sorted(x for x in durations if x is not None)
+        assert (r.jobs, r.done_jobs) == (len(durations), len(xs))
+        if not xs:
+            assert r.p50_s is None and r.max_s is None
+            continue
+        # the smallest duration with at least the given share of durations at or below it
+        for p, value in ((0.5, r.p50_s), (0.9, r.p90_s)):
+            assert value == xs[max(math.ceil(p * len(xs)) - 1, 0)]
+        assert math.isclose(r.mean_s, sum(xs) / len(xs)) and r.max_s == xs[-1]

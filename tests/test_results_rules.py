@@ -143,3 +143,21 @@ def test_threshold_trend_by_month(spark):
     assert (got[1].checks, got[1].failed, got[1].failed_pct, got[1].previous_failed_pct) == (2, 1, 50.0, None)
     assert (got[2].warnings, got[2].failed_pct, got[2].change_pts) == (1, 0.0, -50.0)
     assert (got[4].checks, got[4].failed_pct, got[4].previous_failed_pct, got[4].change_pts) == (1, 100.0, 0.0, 100.0)
+
+
+def test_comparisons_read_only_their_metric_columns(spark, data_dir):
+    import contextlib
+    import io
+    import re
+
+    from fleetlens.plans import history_jobs
+
+    root = f"{data_dir}/sf0.001"
+    for job in (history_jobs.compare_clusters, history_jobs.compare_to_baseline, history_jobs.fleet_regression_scan):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            job(spark, root).explain("formatted")
+        schemas = re.findall(r"ReadSchema: struct<([^\n]*)", out.getvalue())
+        assert schemas, job.__name__
+        for schema in schemas:
+            assert "runtime_ms" not in schema and "created_at" not in schema, (job.__name__, schema)

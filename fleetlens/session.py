@@ -63,4 +63,4 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     """
     path = job_folder(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

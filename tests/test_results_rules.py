@@ -161,3 +161,30 @@ def test_comparisons_read_only_their_metric_columns(spark, data_dir):
         assert schemas, job.__name__
         for schema in schemas:
             assert "runtime_ms" not in schema and "created_at" not in schema, (job.__name__, schema)
+
+
+def test_swapping_sides_swaps_improved_and_degraded(spark, data_dir):
+    from fleetlens.sources.tables import read_results
+
+    results = read_results(spark, f"{data_dir}/odd/results.parquet")
+    flip = {"improved": "degraded", "degraded": "improved", "same": "same"}
+    out = compare.compare_clusters(results).collect()
+    fwd = {(r.first_cluster, r.second_cluster, r.test_name, r.metric): r.status for r in out}
+    assert fwd
+    for (a, b, t, m), status in fwd.items():
+        assert fwd[(b, a, t, m)] == flip[status]
+
+
+def test_answers_do_not_depend_on_partitioning(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from fleetlens.sources.tables import read_results, read_table
+    from tests.compare import assert_same
+
+    results = read_results(spark, f"{data_dir}/odd/results.parquet")
+    rules = read_table(spark, f"{data_dir}/odd", "thresholds")
+    shuffled = results.repartition(7).sortWithinPartitions(F.rand(3))
+    for run in (lambda r: history.latest_results(r), lambda r: compare.metric_trends(r),
+                lambda r: validate.validation_summary(validate.validate_thresholds(r, rules)),
+                lambda r: compare.fleet_regression_scan(r)):
+        assert_same(run(shuffled), run(results).toPandas())

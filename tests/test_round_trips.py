@@ -8,6 +8,7 @@ from fleetlens.plans import ingest
 from fleetlens.schemas import RESULTS_COLUMNS
 from fleetlens.sources.tables import read_results, read_table, table_path
 from fleetlens.streaming import jobs as streams
+from tests.compare import assert_same
 
 
 def test_ingest_rerun_appends_nothing(spark, data_dir, scratch):
@@ -108,6 +109,27 @@ def test_streamed_watch_equals_batch_after_restart(spark, data_dir, scratch):
     assert verdicts.exceptAll(batch_verdicts).count() == 0 and batch_verdicts.exceptAll(verdicts).count() == 0
 
 
+def test_late_poll_behind_the_watermark_is_dropped(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    polls = read_table(spark, root, "job_polls")
+    live = f"{scratch}/live"
+    polls.write.parquet(f"{live}/job_polls.parquet")
+    out = f"{scratch}/watch"
+    before = streams.stream_job_progress(spark, live, out)
+    expected = before.toPandas()
+    # made-up late poll: one second after the oldest build-job observation, arriving after the watermark has
+    # moved far past it, with the job's pods reset to active
+    oldest = health.build_jobs(polls).orderBy("observed_ts", "obs_id").limit(1).select("obs_id").first()[0]
+    late = polls.where(F.col("obs_id") == oldest).withColumns({
+        "obs_id": F.col("obs_id") + 10**12, "observed_ts": F.col("observed_ts") + F.expr("INTERVAL 1 SECOND"),
+        "succeeded": F.lit(0), "failed": F.lit(0), "active": F.lit(1)})
+    late.write.mode("append").parquet(f"{live}/job_polls.parquet")
+    after = streams.stream_job_progress(spark, live, out)
+    assert_same(after, expected)
+    batch_with_late = health.job_progress(health.build_jobs(polls.unionByName(late)))
+    assert batch_with_late.exceptAll(after).count() > 0
+
+
 def test_stream_ingest_restart_adds_nothing(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     out = f"{scratch}/ingest"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.columns import nan_to_null
@@ -42,7 +43,12 @@ def spread(df: DataFrame) -> DataFrame:
     splits and is returned unchanged, so this adds a shuffle only to inputs
     small enough for it to be cheap.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # a remote (Spark Connect) session has no RDD view; its scan splits stand
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df

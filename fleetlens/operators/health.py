@@ -340,3 +340,31 @@ def readiness_verdicts(observations: DataFrame, snapshots: DataFrame, deadlines:
     verdict = F.when(ready_in_time, "ready").when(waited > limit, "timed_out").otherwise("pending")
     return j.select(*obj, "first_seen_ts", "ready_ts", F.when(ready_in_time, secs).alias("seconds"),
                     verdict.alias("verdict"))
+
+
+def run_snapshots(*frames: DataFrame) -> DataFrame:
+    """Distinct (cluster_name, run_id, snapshot_ts) over snapshot tables of stress runs."""
+    out = None
+    for df in frames:
+        one = df.select("cluster_name", "run_id", "snapshot_ts")
+        out = one if out is None else out.unionByName(one)
+    return out.distinct()
+
+
+def readiness_summary(verdicts: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per stress run and kind: objects, how many became ready, timed out or are pending, and times to ready.
+
+    ``verdicts`` is ``readiness_verdicts`` output.  The median comes from
+    ``percentile_approx`` with ``accuracy``, a fixed-size sketch per group,
+    so a run with very many objects needs no more memory than a small one.
+    """
+    verdict = F.col("verdict")
+    return verdicts.groupBy("cluster_name", "run_id", "kind").agg(
+        F.count(F.lit(1)).alias("objects"),
+        F.count_if(verdict == "ready").alias("ready"),
+        F.count_if(verdict == "timed_out").alias("timed_out"),
+        F.count_if(verdict == "pending").alias("pending"),
+        F.percentile_approx("seconds", 0.5, accuracy).alias("p50_ready_s"),
+        F.max("seconds").alias("max_ready_s"),
+    )
+

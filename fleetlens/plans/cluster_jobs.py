@@ -128,3 +128,12 @@ def build_job_health(spark: SparkSession, root: str) -> DataFrame:
     health.unhealthy_pod_list(pods).write.mode("overwrite").parquet(f"{out}/unhealthy_pods")
     health.container_failures(pods).write.mode("overwrite").parquet(f"{out}/container_failures")
     return health.job_rollup(polls)
+
+
+def readiness_latency_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How fast a stress run's namespaces, deployments and StatefulSets became ready, per run and kind."""
+    res, ctl, pods = (_t(spark, root, t) for t in ("resources", "controllers", "pods"))
+    verdicts = health.readiness_verdicts(health.readiness_observations(res, ctl, pods),
+                                         health.run_snapshots(res, ctl, pods))
+    return health.readiness_summary(verdicts)
+

@@ -161,10 +161,7 @@ def stream_readiness(spark: SparkSession, root: str, out: str, max_files: int |
         landed[name] = read_versions(spark, path, schema_of(name)).drop("batch_id")
     res, ctl, pods = landed["resources"], landed["controllers"], landed["pods"]
     obs = health.readiness_observations(res, ctl, pods)
-    snaps = res.select("cluster_name", "run_id", "snapshot_ts").unionByName(
-        ctl.select("cluster_name", "run_id", "snapshot_ts")).unionByName(
-        pods.select("cluster_name", "run_id", "snapshot_ts")).distinct()
-    return health.readiness_verdicts(obs, snaps)
+    return health.readiness_verdicts(obs, health.run_snapshots(res, ctl, pods))
 
 
 # ------------------------------------------------------------------- ingest

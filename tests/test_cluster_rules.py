@@ -218,3 +218,28 @@ def test_job_durations_match_brute_force(spark, data_dir):
         for p, value in ((0.5, r.p50_s), (0.9, r.p90_s)):
             assert value == xs[max(math.ceil(p * len(xs)) - 1, 0)]
         assert math.isclose(r.mean_s, sum(xs) / len(xs)) and r.max_s == xs[-1]
+
+
+def test_readiness_summary_matches_brute_force(spark, data_dir):
+    import math
+
+    from fleetlens.operators import health as H
+    from fleetlens.sources.tables import read_table
+
+    root = f"{data_dir}/odd"
+    res, ctl, pods = (read_table(spark, root, t) for t in ("resources", "controllers", "pods"))
+    verdicts = H.readiness_verdicts(H.readiness_observations(res, ctl, pods), H.run_snapshots(res, ctl, pods))
+    got = {(r.cluster_name, r.run_id, r.kind): r for r in H.readiness_summary(verdicts).collect()}
+    groups = {}
+    for v in verdicts.collect():
+        groups.setdefault((v.cluster_name, v.run_id, v.kind), []).append(v)
+    assert set(got) == set(groups) and any(r.ready for r in got.values())
+    for key, rows in groups.items():
+        r = got[key]
+        counts = [sum(1 for v in rows if v.verdict == k) for k in ("ready", "timed_out", "pending")]
+        assert (r.objects, r.ready, r.timed_out, r.pending) == (len(rows), *counts)
+        xs = sorted(v.seconds for v in rows if v.seconds is not None)
+        if xs:
+            assert r.p50_ready_s == xs[max(math.ceil(0.5 * len(xs)) - 1, 0)] and r.max_ready_s == xs[-1]
+        else:
+            assert r.p50_ready_s is None and r.max_ready_s is None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.catalog import BASELINE_METRICS, COMPARE_METRICS, TREND_METRICS
+from fleetlens.catalog import BASELINE_METRICS, COMPARE_METRICS, METRICS, TREND_METRICS
 from fleetlens.operators.common import better_of, long_metrics, pick_per_key, previous_in_sequence
 from fleetlens.operators.history import latest_results, recent_results
 from fleetlens.sources.tables import clean_results
@@ -189,3 +189,33 @@ def fleet_regression_scan(results: DataFrame, tolerance: float = 5.0) -> DataFra
         "cluster_name", "run_uuid", "previous_run_uuid", "test_name", "metric", "baseline_value",
         "current_value", change.alias("change_pct"), status.alias("_status"),
     ).where(F.col("_status") == "regressed").drop("_status")
+
+
+def node_outliers(results: DataFrame, factor: float = 1.5, accuracy: int = 10000) -> DataFrame:
+    """Nodes whose latest good result is worse than their cluster's median node by more than ``factor``.
+
+    Per (cluster, node, test) the error-free row with the greatest
+    (timestamp, uuid) is taken; per (cluster, test, metric) the median over
+    those nodes comes from ``percentile_approx`` (a fixed-size sketch, so a
+    cluster with very many nodes needs no more memory than a small one).  A
+    node is listed when, for a lower-is-better metric, its value exceeds
+    median * factor, or, for a higher-is-better metric, falls below
+    median / factor.  Metrics without a direction and medians of 0 are
+    skipped.  ``ratio`` is value / median.
+    """
+    keys = ["cluster_name", "node_name", "test_name"]
+    directed = [m for m in METRICS if m.better]
+    good = clean_results(results).where(F.col("error").isNull()).select(
+        *keys, "timestamp", "uuid", *[m.key for m in directed])
+    latest = pick_per_key(good, keys, ["timestamp", "uuid"])
+    long = long_metrics(latest, directed, keys)
+    medians = long.groupBy("cluster_name", "test_name", "metric").agg(
+        F.percentile_approx("value", 0.5, accuracy).alias("cluster_median"), F.count(F.lit(1)).alias("nodes"))
+    j = long.join(medians, ["cluster_name", "test_name", "metric"]).where(F.col("cluster_median") != 0)
+    lower_better = better_of(F.col("metric")) == "lower"
+    worse = F.when(lower_better, F.col("value") > F.col("cluster_median") * factor).otherwise(
+        F.col("value") < F.col("cluster_median") / factor)
+    return j.where(worse).select(
+        "cluster_name", "test_name", "metric", "node_name", "value", "cluster_median", "nodes",
+        (F.col("value") / F.col("cluster_median")).alias("ratio"))
+

@@ -117,3 +117,9 @@ def cluster_threshold_trend(spark: SparkSession, root: str) -> DataFrame:
     checks = validate.validate_thresholds(_results(spark, root), read_table(spark, root, "thresholds"),
                                           keep=["timestamp"])
     return validate.threshold_trend(checks)
+
+
+def node_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """One bad disk among healthy ones: nodes whose latest result is 1.5 times worse than their cluster's median node."""
+    return compare.node_outliers(_results(spark, root))
+

@@ -188,3 +188,34 @@ def test_answers_do_not_depend_on_partitioning(spark, data_dir):
                 lambda r: validate.validation_summary(validate.validate_thresholds(r, rules)),
                 lambda r: compare.fleet_regression_scan(r)):
         assert_same(run(shuffled), run(results).toPandas())
+
+
+def test_node_outliers_match_brute_force(spark, data_dir):
+    import math
+
+    from fleetlens.catalog import METRICS
+    from fleetlens.sources.tables import read_results
+
+    results = read_results(spark, f"{data_dir}/odd/results.parquet")
+    for factor in (1.1, 1.5):
+        got = {(r.cluster_name, r.test_name, r.metric, r.node_name): (r.value, r.cluster_median, r.nodes)
+               for r in compare.node_outliers(results, factor).collect()}
+        latest = {}
+        for r in results.where("error IS NULL").collect():
+            key = (r.cluster_name, r.node_name, r.test_name)
+            if key not in latest or (r.timestamp, r.uuid) > (latest[key].timestamp, latest[key].uuid):
+                latest[key] = r
+        want = {}
+        for m in (m for m in METRICS if m.better):
+            groups = {}
+            for (c, n, t), r in latest.items():
+                v = r[m.key]
+                if v is not None and not math.isnan(v):
+                    groups.setdefault((c, t), []).append((n, v))
+            for (c, t), pairs in groups.items():
+                xs = sorted(v for _, v in pairs)
+                med = xs[max(math.ceil(0.5 * len(xs)) - 1, 0)]
+                for n, v in pairs:
+                    if med != 0 and (v > med * factor if m.better == "lower" else v < med / factor):
+                        want[(c, t, m.key, n)] = (v, med, len(xs))
+        assert got == want and (factor > 1.2 or want), factor

@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     values.  Self-links and repeated links change nothing; rows with a null are
     ignored.  Returns ``node, root`` for each node with a link to another node.
     """
-    links = links.toDF("a", "b").where("a != b")
+    links = stage(links.toDF("a", "b").where("a != b"), "links")  # each round reads them several times
     before = None
     while True:
         links = stage(_small_star(_large_star(links)).where("a != b").distinct(), "components")

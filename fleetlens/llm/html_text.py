@@ -40,6 +40,9 @@ LABELLED_BLOCKS = """
 0 6 0 90 0 65 0 yes
 0 120 0.2 2 1 2 1 yes
 0 3 1 2 1 4 1 no
+0 2 1 2 1 60 0 no
+0 11 1 4 1 90 0 no
+0 4 1 65 0 3 1 no
 0 2 1 3 1 3 1 no
 0 1 1 0 0 2 1 no
 0 12 0.9 4 1 5 1 no

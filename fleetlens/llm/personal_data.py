@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.rows import map_texts
@@ -133,6 +133,11 @@ def confident_patterns(context: DataFrame, min_known: int = 5, min_score: float
     return confident
 
 
+def spans_of(spans: str, kind: str) -> Column:
+    """The spans of one kind in a column of spans."""
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def find_personal_data(docs: DataFrame, carry: list[str] | None = None, min_known: int = 5, min_score: float = 0.8) -> DataFrame:
     """Per document: struct ``doc`` (columns ``carry``, all for None), ``known`` and ``spans``.
 
@@ -149,5 +154,5 @@ def find_personal_data(docs: DataFrame, carry: list[str] | None = None, min_know
     best = context.where("kind is null").drop("kind").join(patterns, "pattern").groupBy("row", "start", "end").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
     found = best.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("found"))
     both = F.concat("known", F.coalesce("found", F.expr(f"cast(array() as {SPANS})")))
-    by_kind = F.flatten(F.array(*[F.array_sort(F.filter("both", lambda s, k=k: s["kind"] == k)) for k in KINDS]))
+    by_kind = F.flatten(F.array(*[F.array_sort(spans_of("both", kind)) for kind in KINDS]))
     return scanned.join(found, "row", "left").withColumn("both", both).select("doc", "known", by_kind.alias("spans"))

@@ -11,7 +11,7 @@ from fleetlens.llm.decontaminate import find_benchmark_passages
 from fleetlens.llm.html_text import extract_main_text
 from fleetlens.llm.line_runs import remove_repeated_runs
 from fleetlens.llm.packing import pack, token_pieces
-from fleetlens.llm.personal_data import KINDS, find_personal_data
+from fleetlens.llm.personal_data import KINDS, find_personal_data, spans_of
 from fleetlens.llm.quality_rules import mask_of, passes, rule_ledger
 from fleetlens.llm.simhash import near_duplicates
 from fleetlens.llm.site_quality import fit_text_classifier, score_quality
@@ -47,7 +47,7 @@ def _joined_spans(spans: Column) -> Column:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts and digest of the known formats, and all spans."""
     found = find_personal_data(table(spark, folder, "documents"), ["doc_id"])
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    counts = [F.size(spans_of("known", k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
     return found.select("doc.doc_id", *counts, F.sha2(_joined_spans(F.col("known")), 256).alias("base_sha256"), _joined_spans(F.col("spans")).alias("spans"))
 
 

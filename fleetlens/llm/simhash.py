@@ -76,7 +76,7 @@ def spanning_links(values: np.ndarray, max_bits: int) -> Iterator[tuple[int, int
         reached, rest = [rest[0]], rest[1:]
         while reached and rest.size:
             x = reached.pop()
-            near = np.bitwise_count(rest ^ x) <= max_bits
+            near = np.bitwise_count((rest ^ x).view(np.uint64)) <= max_bits  # of signed numbers it would count the absolute value
             if near.any():
                 found = rest[near]
                 yield from ((int(x), int(y)) for y in found)

@@ -20,6 +20,17 @@ def first_number(text: str | Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract(col_(text), pattern, group).try_cast("double")
 
 
+def strict_json(text: str | Column) -> Column:
+    """``text`` as a variant if it is exactly one JSON document, else NULL.
+
+    The parser alone ignores whatever follows the first document.  Here the text
+    is parsed as the first of two array elements, so anything after it shows.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), col_(text), F.lit(",7]")))
+    alone = (F.try_variant_get(pair, "$[1]", "int") == 7) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def pct(part: Column, whole: Column) -> Column:
     """part / whole * 100, or 0 when whole is 0 (NULL when either is NULL)."""
     return F.when(whole == 0, F.lit(0.0)).otherwise(F.try_divide(part.cast("double"), whole) * 100.0)

@@ -99,11 +99,13 @@ def _pod_facts(pods: DataFrame) -> DataFrame:
     statuses = F.col("container_statuses")
     all_ready = F.forall(statuses, lambda c: F.coalesce(c["ready"], F.lit(False)))
     non_empty = F.coalesce(F.size(statuses), F.lit(0)) > 0
+    # unlike a node, a pod counts as ready by any of its Ready conditions
+    any_ready = F.coalesce(F.exists("conditions", lambda c: (c["type"] == "Ready") & (c["status"] == "True")), F.lit(False))
     return p.groupBy(*SNAPSHOT, "namespace", F.col("labels").getItem("app").alias("name")).agg(
         F.count(F.lit(1)).alias("_pods"),
         F.count_if(running & non_empty & all_ready).alias("_strict"),
         F.count_if(running & (~non_empty | all_ready)).alias("_lenient"),
-        F.count_if(running & _ready_condition()).alias("_cond"),
+        F.count_if(running & any_ready).alias("_cond"),
     )
 
 

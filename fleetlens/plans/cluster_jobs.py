@@ -72,7 +72,7 @@ def fleet_inventory_census(spark: SparkSession, root: str) -> DataFrame:
     out = f"{job_folder(spark, 'fleet_inventory_census')}/census"
     census = inventory.resource_census(_t(spark, root, "resources"), _t(spark, root, "pods"))
     census.write.mode("overwrite").partitionBy("cluster_name").parquet(out)
-    return spark.read.parquet(out).select("cluster_name", "snapshot_ts", "kind", "measure", "value")
+    return spark.read.schema(census.schema).parquet(out).select("cluster_name", "snapshot_ts", "kind", "measure", "value")
 
 
 def node_readiness(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.columns import nan_to_null
@@ -33,22 +32,3 @@ def read_results(spark: SparkSession, *paths: str) -> DataFrame:
 def clean_results(df: DataFrame) -> DataFrame:
     """Replace NaN in every metric column by NULL, leaving other columns as they are."""
     return df.withColumns({m: nan_to_null(m) for m in METRIC_COLUMNS if m in df.columns})
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan gives fewer partitions than that.
-
-    CPU-heavy per-row work (regular expressions over captured text or log
-    lines) should use every core.  A large input already arrives in many
-    splits and is returned unchanged, so this adds a shuffle only to inputs
-    small enough for it to be cheap.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # a remote (Spark Connect) session has no RDD view; its scan splits stand
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df

@@ -4,10 +4,10 @@ Each job reads its table as a file stream, keeps a checkpoint folder, and
 writes micro-batch output so that a stop and restart neither loses nor
 repeats rows:
 
-* stateful aggregates run in update mode with a watermark and write every
-  micro-batch to its own ``batch_id=N`` folder (overwritten on replay); the
-  final answer merges the versions with an aggregate that is monotone in the
-  updates (max), so batch boundaries do not matter;
+* the build-job watches aggregate each micro-batch by itself and write it to its
+  own ``batch_id=N`` folder (overwritten on replay); the final answer merges
+  these parts with an aggregate that gives the same result however the rows
+  were dealt over batches, so no observation is ever too late;
 * the ingest appends only rows whose key is not stored yet.
 
 ``availableNow`` runs drain what is there and stop, which is how the jobs
@@ -27,9 +27,7 @@ from fleetlens.functions.labels import matches
 from fleetlens.operators import health
 from fleetlens.plans import ingest
 from fleetlens.schemas import schema_of
-from fleetlens.sources.tables import read_table, spread, table_path
-
-WATERMARK = "30 seconds"
+from fleetlens.sources.tables import read_table, table_path
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -45,11 +43,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def versioned_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch target writing each micro-batch to ``path/batch_id=N`` (idempotent on replay)."""
+def versioned_writer(path: str, summarise: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch target writing each micro-batch, summarised if asked, to ``path/batch_id=N`` (idempotent on replay)."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        (summarise(df) if summarise else df).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
@@ -82,9 +80,9 @@ _PROGRESS_UPDATES = (
     "last STRUCT<observed_ts: TIMESTAMP, obs_id: BIGINT, succeeded: INT, failed: INT, active: INT>")
 
 
-def progress_stream(polls: DataFrame, window: str = "10 seconds") -> DataFrame:
-    """Each job's last observation per tumbling window, as a watermarked stateful aggregate."""
-    jobs = _stream_jobs(polls).withWatermark("observed_ts", WATERMARK)
+def window_progress(polls: DataFrame, window: str = "10 seconds") -> DataFrame:
+    """Each job's last observation per tumbling window among some of the polls."""
+    jobs = _stream_jobs(polls)
     keyed = jobs.groupBy("cluster_name", "run_id", F.window("observed_ts", window).alias("w"), "namespace", "name")
     last = keyed.agg(F.max(F.struct("observed_ts", "obs_id", "succeeded", "failed", "active")).alias("last"))
     return last.select("cluster_name", "run_id", F.col("w.start").alias("window_start"), "namespace", "name", "last")
@@ -103,13 +101,13 @@ _POLL_UPDATES = (
     "cluster_name STRING, run_id STRING, observed_ts TIMESTAMP, active_jobs BIGINT")
 
 
-def poll_stream(polls: DataFrame) -> DataFrame:
-    """Per poll, the number of job observations with active pods, as a watermarked stateful aggregate.
+def poll_activity(polls: DataFrame) -> DataFrame:
+    """Per poll, the number of job observations with active pods among some of the polls.
 
-    Copies of a row never change whether all jobs of a poll are idle, so
-    the count needs no de-duplication state.
+    Only whether it is zero counts later, so neither copies of a row nor a poll
+    split over batches change the verdict.
     """
-    jobs = _stream_jobs(polls).withWatermark("observed_ts", WATERMARK)
+    jobs = _stream_jobs(polls)
     return jobs.groupBy(*health.POLL).agg(F.count_if(F.col("active") > 0).alias("active_jobs"))
 
 
@@ -121,8 +119,8 @@ def completion_from_updates(updates: DataFrame, timeout_s: int = 3600) -> DataFr
 def stream_job_progress(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
     """Run the 10-second progress watch over the polls of ``root``; return the final counters."""
     updates = f"{out}/progress_updates"
-    run_available(progress_stream(stream_table(spark, root, "job_polls", max_files)), "update",
-                  versioned_writer(updates), f"{out}/_checkpoint_progress")
+    run_available(stream_table(spark, root, "job_polls", max_files), "append",
+                  versioned_writer(updates, window_progress), f"{out}/_checkpoint_progress")
     return progress_from_updates(read_versions(spark, updates, _PROGRESS_UPDATES))
 
 
@@ -130,8 +128,8 @@ def stream_job_completion(spark: SparkSession, root: str, out: str, timeout_s: i
                           max_files: int | None = None) -> DataFrame:
     """Run the completion watch over the polls of ``root``; return one verdict per run."""
     updates = f"{out}/poll_updates"
-    run_available(poll_stream(stream_table(spark, root, "job_polls", max_files)), "update",
-                  versioned_writer(updates), f"{out}/_checkpoint_polls")
+    run_available(stream_table(spark, root, "job_polls", max_files), "append",
+                  versioned_writer(updates, poll_activity), f"{out}/_checkpoint_polls")
     return completion_from_updates(read_versions(spark, updates, _POLL_UPDATES), timeout_s)
 
 
@@ -176,7 +174,7 @@ def results_stream_ingest(spark: SparkSession, root: str, out: str, max_files: i
     history, rejects = f"{out}/results", f"{out}/rejects"
 
     def load(df: DataFrame, batch_id: int) -> None:
-        ingest.ingest_captures(spread(df), clusters, history, rejects)
+        ingest.ingest_captures(df, clusters, history, rejects)
 
     run_available(stream_table(spark, root, "captures", max_files), "append", load, f"{out}/_checkpoint_ingest")
     return ingest.read_history(spark, history)

@@ -1,5 +1,7 @@
 """Round trips and reruns: ingest, history merge, report export/import, streams against batch."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,36 +111,34 @@ def test_streamed_watch_equals_batch_after_restart(spark, data_dir, scratch):
     assert verdicts.exceptAll(batch_verdicts).count() == 0 and batch_verdicts.exceptAll(verdicts).count() == 0
 
 
-def test_late_poll_behind_the_watermark_is_dropped(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.001"
-    polls = read_table(spark, root, "job_polls")
-    live = f"{scratch}/live"
-    polls.write.parquet(f"{live}/job_polls.parquet")
-    out = f"{scratch}/watch"
-    before = streams.stream_job_progress(spark, live, out)
-    expected = before.toPandas()
-    # made-up late poll: one second after the oldest build-job observation, arriving after the watermark has
-    # moved far past it, with the job's pods reset to active
-    oldest = health.build_jobs(polls).orderBy("observed_ts", "obs_id").limit(1).select("obs_id").first()[0]
-    late = polls.where(F.col("obs_id") == oldest).withColumns({
-        "obs_id": F.col("obs_id") + 10**12, "observed_ts": F.col("observed_ts") + F.expr("INTERVAL 1 SECOND"),
-        "succeeded": F.lit(0), "failed": F.lit(0), "active": F.lit(1)})
-    late.write.mode("append").parquet(f"{live}/job_polls.parquet")
-    after = streams.stream_job_progress(spark, live, out)
-    assert_same(after, expected)
-    batch_with_late = health.job_progress(health.build_jobs(polls.unionByName(late)))
-    assert batch_with_late.exceptAll(after).count() > 0
-
-
-def test_stream_ingest_restart_adds_nothing(spark, data_dir, scratch):
+def test_polls_arriving_run_by_run_all_count(spark, data_dir, scratch):
+    """Runs in separate files, one file per micro-batch, newest run first, with a restart before the last file."""
+    polls = read_table(spark, f"{data_dir}/sf0.01", "job_polls")
+    runs = [r[0] for r in polls.groupBy("run_id").agg(F.max("observed_ts").alias("t")).orderBy(F.desc("t")).select("run_id").collect()]
+    live, out = f"{scratch}/live", f"{scratch}/watch"
+    for k in range(4):
+        polls.where(F.col("run_id").isin(runs[k::4])).coalesce(1).write.mode("append").parquet(f"{live}/job_polls.parquet")
+        if k >= 2:
+            progress = streams.stream_job_progress(spark, live, out, max_files=1)
+            verdicts = streams.stream_job_completion(spark, live, out, max_files=1)
+    jobs = health.build_jobs(polls)
+    assert_same(progress, health.job_progress(jobs).toPandas())
+    assert verdicts.select("run_id").distinct().count() == len(runs)
+    assert_same(verdicts, streams.completion_from_updates(streams.poll_activity(polls)).toPandas())
+
+
+def test_stream_ingest_replay_adds_nothing(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
-    out = f"{scratch}/ingest"
-    first = streams.results_stream_ingest(spark, root, out).count()
-    # a fresh checkpoint replays every file; the idempotent append must still add nothing
-    again = streams.results_stream_ingest(spark, root, out).count()
-    assert first == again > 0
+    live, out = f"{scratch}/live", f"{scratch}/ingest"
+    for table in ("captures", "clusters"):
+        read_table(spark, root, table).repartition(3).write.parquet(f"{live}/{table}.parquet")
+    first = streams.results_stream_ingest(spark, live, out, max_files=1).count()
+    os.rename(f"{out}/_checkpoint_ingest", f"{out}/_earlier_checkpoint")  # so that every file is read again
+    again = streams.results_stream_ingest(spark, live, out, max_files=1)
+    assert first == again.count() > 0
     batch = ingest.accepted_rows(ingest.parse_captures(read_table(spark, root, "captures"), read_table(spark, root, "clusters")))
-    assert batch.count() == first
+    metrics = ["uuid", "iops_read", "iops_write", "bw_read_mbs", "lat_clat_avg_us", "lat_clat_p99_us", "cpu_usr_pct", "disk_util_pct"]
+    assert_same(again.select(metrics), batch.select(metrics).toPandas())
 
 
 def test_report_files_hold_many_runs_or_one(spark, data_dir, scratch):

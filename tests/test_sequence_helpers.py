@@ -39,13 +39,3 @@ def test_probe_spanning_many_spans_is_one_probe(spark):
     got = sorted(logs.probe_results(lines).collect(), key=lambda r: r.start_line)
     assert [(r.start_line, r.service, r.ok, r.time_total_s, r.cause, r.complete) for r in got] == [
         (5, "svc", True, 0.25, None, True), (20001, "db", False, None, "dns", False)]
-
-
-def test_spread_only_splits_small_inputs(spark):
-    from fleetlens.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread(many) is many

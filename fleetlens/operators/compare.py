@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import BASELINE_METRICS, COMPARE_METRICS, METRICS, TREND_METRICS
+from fleetlens.functions.columns import pct
 from fleetlens.operators.common import better_of, long_metrics, pick_per_key, previous_in_sequence
 from fleetlens.operators.history import latest_results, recent_results
 from fleetlens.sources.tables import clean_results
@@ -219,3 +220,21 @@ def node_outliers(results: DataFrame, factor: float = 1.5, accuracy: int = 10000
         "cluster_name", "test_name", "metric", "node_name", "value", "cluster_median", "nodes",
         (F.col("value") / F.col("cluster_median")).alias("ratio"))
 
+
+def fleet_standing(results: DataFrame) -> DataFrame:
+    """Where each cluster's latest good result of every test and metric stands in the fleet.
+
+    One row per (cluster, test, metric): the fleet's median, the difference from it,
+    whether that is better or worse, and the rank (equal values share it).  The output
+    grows with the number of clusters, not of cluster pairs; a window holds one value per cluster.
+    """
+    values = long_metrics(latest_results(results), COMPARE_METRICS, ["cluster_name", "test_name"])
+    group = ["test_name", "metric"]
+    fleet = values.groupBy(*group).agg(F.count("*").alias("clusters"), F.median("value").alias("fleet_median"))
+    sign = F.when(better_of(F.col("metric")) == "lower", 1.0).otherwise(-1.0)
+    ranked = values.withColumn("rank", F.rank().over(Window.partitionBy(*group).orderBy(sign * F.col("value"))))
+    difference = F.col("value") - F.col("fleet_median")
+    status = F.when(difference == 0, "same").when(difference * sign < 0, "improved").otherwise("degraded")
+    return ranked.join(fleet, group).select(
+        "cluster_name", "test_name", "metric", "value", "clusters", "fleet_median", difference.alias("difference"),
+        pct(difference, F.col("fleet_median")).alias("change_pct"), status.alias("status"), "rank")

@@ -123,3 +123,12 @@ def node_outliers(spark: SparkSession, root: str) -> DataFrame:
     """One bad disk among healthy ones: nodes whose latest result is 1.5 times worse than their cluster's median node."""
     return compare.node_outliers(_results(spark, root))
 
+
+def fleet_standing(spark: SparkSession, root: str) -> DataFrame:
+    """Every cluster's latest results against the fleet's median, with its rank."""
+    return compare.fleet_standing(_results(spark, root))
+
+
+def fsync_breach_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a node's disk was too slow for the cluster store."""
+    return validate.fsync_breach_episodes(_results(spark, root))

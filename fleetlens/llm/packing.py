@@ -33,13 +33,15 @@ from fleetlens.session import stage
 
 #: Split pattern of the byte-level BPE vocabulary.
 BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Marks that the vocabulary holds as one token each, also where a text spells them out.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
-def text_encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level BPE encoder from the contents of a rank file."""
+def text_encoder(ranks: bytes, special_tokens: dict[str, int] = SPECIAL_TOKENS) -> tiktoken.Encoding:
+    """Byte-level BPE encoder from the contents of a rank file and the ids of special tokens."""
     pairs = (line.split() for line in ranks.splitlines())
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("bpe", pat_str=BPE_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=BPE_PATTERN, mergeable_ranks=table, special_tokens=special_tokens)
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id: int = 0, carry: list[str] | None = None) -> DataFrame:
@@ -50,6 +52,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
     ``token_ids`` (binary, little-endian unsigned 32-bit numbers).  Only documents
     longer than ``capacity`` are cut; their first piece takes the remainder, all
     others are full.  A null text is empty and gives one piece with only ``end_id``.
+    Special tokens spelled out in a text get their own id.
 
     ``ranks_file`` is a tiktoken vocabulary file, read on the driver and sent to the executors.
     """
@@ -65,7 +68,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
         for batch in batches:
             rows, piece, start, length, ids = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                tokens = encoder.encode_to_numpy(text or "").tobytes() + tail
+                tokens = encoder.encode_to_numpy(text or "", allowed_special="all").tobytes() + tail
                 n = len(tokens) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):

@@ -181,8 +181,7 @@ def test_packing_places_every_token_once(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokenizers = pytest.importorskip("tokenizers")
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
-    texts = [*made_up_texts(), "<|endoftext|> 's", "a\x1c  b  c"]
+    texts = [*made_up_texts(), "<|endoftext|> 's", "a <|endoftext|><|endoftext|>\n b <|endoftext|", "a\x1c  b  c"]
     capacity = 64
     packed = packing.pack_documents(table(spark, texts), ranks, capacity).toPandas()
     total = 0

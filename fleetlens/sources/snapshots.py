@@ -1,100 +1,171 @@
 """Cluster-object dumps (``oc get <kind> -o json`` style) flattened into typed snapshot tables.
 
 A dump file holds either a list document ``{"items": [...]}`` or a single
-object.  Files are laid out as ``<root>/kind=<kind>/cluster=<cluster>/snapshot=<time>/*.json``
-(the layout Spark's partitioned writers produce), where ``<time>`` is ISO
-text, path-escaped; the path gives the cluster and the snapshot time, so the
-objects need not repeat them.  Each file is read
-whole by one task; the objects are then exploded and typed with native
-expressions, so no Python runs per object.
+object.  Files are laid out as
+``<root>/kind=<kind>/cluster=<cluster>/run=<run>/snapshot=<time>/*.json`` (the
+layout Spark's partitioned writers produce), where ``<kind>`` is the lower-case
+plural name, ``<time>`` is ISO text, and ``run=`` may be absent.  The path gives
+cluster, run and snapshot time, so the objects need not repeat them.  Each file
+is read whole by one task; large snapshots are best dumped per namespace.  The
+objects are exploded and typed with native expressions, so no Python runs per object.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.functions.columns import iso_to_utc
+from fleetlens.schemas import schema_of
 
 _META = "metadata STRUCT<name: STRING, namespace: STRING, labels: MAP<STRING, STRING>, creationTimestamp: STRING>"
 _CONDITIONS = "conditions ARRAY<STRUCT<type: STRING, status: STRING>>"
 
-# The fields each kind's objects carry, as the API returns them.
-OBJECT_DDL = {
-    "pods": (
+
+@dataclass(frozen=True)
+class ObjectTable:
+    """A snapshot table: the kinds it holds by folder name, the fields read, and its own columns from an object."""
+
+    kinds: dict[str, str]
+    fields: str
+    columns: Callable[[Column], dict[str, Column]]
+
+
+def _pod(o: Column) -> dict[str, Column]:
+    def container(c: Column) -> Column:
+        ended = c["state"]["terminated"]
+        terminated = F.when(ended.isNotNull(), F.struct(ended["reason"].alias("reason"), ended["exitCode"].alias("exit_code")))
+        return F.struct(c["name"].alias("name"), c["ready"].alias("ready"), c["state"]["waiting"].alias("waiting"), terminated.alias("terminated"))
+
+    status = o["status"]
+    return {"phase": status["phase"], "conditions": status["conditions"], "container_statuses": F.transform(status["containerStatuses"], container)}
+
+
+def _node(o: Column) -> dict[str, Column]:
+    status = o["status"]
+    return {
+        "cpu": status["capacity"]["cpu"],
+        "memory": status["capacity"]["memory"],
+        "architecture": status["nodeInfo"]["architecture"],
+        "conditions": status["conditions"],
+    }
+
+
+def _controller(o: Column) -> dict[str, Column]:
+    def mount(v: Column) -> Column:
+        name = F.coalesce(v["configMap"]["name"], v["secret"]["secretName"])
+        return F.struct(F.when(v["configMap"].isNotNull(), "ConfigMap").when(v["secret"].isNotNull(), "Secret").alias("kind"), name.alias("name"))
+
+    status = o["status"]
+    return {
+        "spec_replicas": o["spec"]["replicas"],
+        "replicas": status["replicas"],
+        "ready_replicas": status["readyReplicas"],
+        "available_replicas": status["availableReplicas"],
+        "updated_replicas": status["updatedReplicas"],
+        "volumes": F.filter(F.transform(o["spec"]["template"]["spec"]["volumes"], mount), lambda m: m["kind"].isNotNull()),
+    }
+
+
+def _resource(o: Column) -> dict[str, Column]:
+    return {
+        "phase": o["status"]["phase"],
+        "ingress": o["spec"]["ingress"],
+        "egress": o["spec"]["egress"],
+        "priority": o["spec"]["priority"],
+        "created": o["metadata"]["creationTimestamp"],
+        "image_reference": o["dockerImageReference"],
+    }
+
+
+OBJECT_TABLES = {
+    "pods": ObjectTable(
+        {"pods": "Pod"},
         f"{_META}, status STRUCT<phase: STRING, {_CONDITIONS}, containerStatuses: ARRAY<STRUCT<name: STRING, "
         "ready: BOOLEAN, state: STRUCT<waiting: STRUCT<reason: STRING, message: STRING>, "
-        "terminated: STRUCT<reason: STRING, exitCode: INT>>>>>"
+        "terminated: STRUCT<reason: STRING, exitCode: INT>>>>>",
+        _pod,
     ),
-    "nodes": (
-        f"{_META}, status STRUCT<capacity: MAP<STRING, STRING>, nodeInfo: STRUCT<architecture: STRING>, {_CONDITIONS}>"
+    "nodes": ObjectTable(
+        {"nodes": "Node"},
+        f"{_META}, status STRUCT<capacity: MAP<STRING, STRING>, nodeInfo: STRUCT<architecture: STRING>, {_CONDITIONS}>",
+        _node,
     ),
-    "deployments": (
+    "controllers": ObjectTable(
+        {"deployments": "Deployment", "statefulsets": "StatefulSet"},
         f"{_META}, spec STRUCT<replicas: INT, template: STRUCT<spec: STRUCT<volumes: ARRAY<STRUCT<name: STRING, "
         "configMap: STRUCT<name: STRING>, secret: STRUCT<secretName: STRING>>>>>>, "
-        "status STRUCT<replicas: INT, readyReplicas: INT, availableReplicas: INT, updatedReplicas: INT>"
+        "status STRUCT<replicas: INT, readyReplicas: INT, availableReplicas: INT, updatedReplicas: INT>",
+        _controller,
+    ),
+    # policy rules are read as text: each stays the JSON of one rule
+    "resources": ObjectTable(
+        {
+            "namespaces": "Namespace",
+            "configmaps": "ConfigMap",
+            "secrets": "Secret",
+            "networkpolicies": "NetworkPolicy",
+            "adminnetworkpolicies": "AdminNetworkPolicy",
+            "baselineadminnetworkpolicies": "BaselineAdminNetworkPolicy",
+            "images": "Image",
+        },
+        f"{_META}, spec STRUCT<ingress: ARRAY<STRING>, egress: ARRAY<STRING>, priority: INT>, "
+        "status STRUCT<phase: STRING>, dockerImageReference STRING",
+        _resource,
     ),
-    "namespaces": f"{_META}, status STRUCT<phase: STRING>",
 }
 
 
-def _objects(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    files = spark.read.option("recursiveFileLookup", "true").text(f"{path.rstrip('/')}/kind={kind}", wholetext=True).select(
-        F.col("value").alias("doc"), F.col("_metadata.file_path").alias("file"))
-    element = StructType.fromDDL(OBJECT_DDL[kind])
-    as_list = F.from_json("doc", StructType.fromDDL(f"items ARRAY<{element.simpleString()}>"))
-    single = F.from_json("doc", element)
+def _folder(name: str) -> Column:
+    """The value of the path's ``name=`` folder; NULL without such a folder or with the writers' mark for NULL."""
     def unescape(c: Column) -> Column:
         return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
 
-    def folder(name: str) -> Column:
-        # the reported file path is a URI, whose folder names carry the writer's own escaping
-        return unescape(unescape(F.regexp_extract("file", f"/{name}=([^/]+)/", 1)))
-
-    objs = F.when(F.col("_list.items").isNotNull(), F.col("_list.items")).otherwise(F.array(F.col("_single")))
-    return files.select(
-        folder("cluster").alias("cluster_name"), iso_to_utc(folder("snapshot")).alias("snapshot_ts"),
-        F.sha2("file", 256).alias("_file_key"), as_list.alias("_list"), single.alias("_single"),
-    ).select("cluster_name", "snapshot_ts", "_file_key", F.posexplode(objs).alias("_pos", "o"))
-
-
-def _row_id(c: Column) -> Column:
-    return F.concat_ws("-", F.col("_file_key").substr(1, 16), c.cast("string"))
-
-
-def read_snapshot_dumps(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Typed snapshot rows of one kind (pods, nodes, deployments or namespaces) from a dump folder."""
-    o = _objects(spark, path, kind)
-    meta = [_row_id(F.col("_pos")).alias("row_id"), "cluster_name", "snapshot_ts"]
-    if kind == "pods":
-        cs = F.transform("o.status.containerStatuses", lambda c: F.struct(
-            c["name"].alias("name"), c["ready"].alias("ready"), c["state"]["waiting"].alias("waiting"),
-            F.when(c["state"]["terminated"].isNotNull(), F.struct(
-                c["state"]["terminated"]["reason"].alias("reason"),
-                c["state"]["terminated"]["exitCode"].alias("exit_code"))).alias("terminated")))
-        return o.select(*meta, F.col("o.metadata.namespace").alias("namespace"), F.col("o.metadata.name").alias("name"),
-                        F.col("o.metadata.labels").alias("labels"), F.col("o.status.phase").alias("phase"),
-                        F.col("o.status.conditions").alias("conditions"), cs.alias("container_statuses"))
-    if kind == "nodes":
-        cap = F.col("o.status.capacity")
-        return o.select(*meta, F.col("o.metadata.name").alias("name"), F.col("o.metadata.labels").alias("labels"),
-                        cap.getItem("cpu").alias("cpu"), cap.getItem("memory").alias("memory"),
-                        F.col("o.status.nodeInfo.architecture").alias("architecture"),
-                        F.col("o.status.conditions").alias("conditions"))
-    if kind == "deployments":
-        vols = F.filter(F.transform("o.spec.template.spec.volumes", lambda v: F.when(
-            v["configMap"].isNotNull(), F.struct(F.lit("ConfigMap").alias("kind"), v["configMap"]["name"].alias("name")))
-            .when(v["secret"].isNotNull(), F.struct(F.lit("Secret").alias("kind"), v["secret"]["secretName"].alias("name")))),
-            lambda v: v.isNotNull())
-        return o.select(*meta, F.lit("Deployment").alias("kind"), F.col("o.metadata.namespace").alias("namespace"),
-                        F.col("o.metadata.name").alias("name"), F.col("o.metadata.labels").alias("labels"),
-                        F.col("o.spec.replicas").alias("spec_replicas"), F.col("o.status.replicas").alias("replicas"),
-                        F.col("o.status.readyReplicas").alias("ready_replicas"),
-                        F.col("o.status.availableReplicas").alias("available_replicas"),
-                        F.col("o.status.updatedReplicas").alias("updated_replicas"), vols.alias("volumes"))
-    if kind == "namespaces":
-        return o.select(*meta, F.lit("Namespace").alias("kind"), F.lit(None).cast("string").alias("namespace"),
-                        F.col("o.metadata.name").alias("name"), F.col("o.metadata.labels").alias("labels"),
-                        F.col("o.status.phase").alias("phase"))
-    raise ValueError(f"unknown object kind {kind!r}")
+    # the reported file path is a URI, whose folder names carry the writer's own escaping
+    value = unescape(unescape(F.regexp_extract("file", f"/{name}=([^/]+)/", 1)))
+    return F.when(~value.isin("", "__HIVE_DEFAULT_PARTITION__"), value)
+
+
+def read_snapshot_dumps(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The dumps below ``path`` as rows of one snapshot table (pods, nodes, controllers or resources).
+
+    Kinds without a dump folder give no rows; at least one kind of the table must
+    have one.  A file that is not JSON gives one row without a name.
+    """
+    about = OBJECT_TABLES[table]
+    files = spark.read.option("recursiveFileLookup", "true").text(
+        f"{path.rstrip('/')}/kind={{{','.join(about.kinds)}}}", wholetext=True
+    ).select(F.col("value").alias("doc"), F.col("_metadata.file_path").alias("file"))
+    element = StructType.fromDDL(about.fields)
+    items = F.from_json("doc", StructType.fromDDL(f"items ARRAY<{element.simpleString()}>"))["items"]
+    kinds = F.create_map(*[F.lit(x) for pair in about.kinds.items() for x in pair])
+    objects = files.select(
+        F.substring(F.sha2("file", 256), 1, 16).alias("_file_key"),
+        _folder("cluster").alias("cluster_name"),
+        iso_to_utc(_folder("snapshot")).alias("snapshot_ts"),
+        _folder("run").alias("run_id"),
+        kinds[_folder("kind")].alias("kind"),
+        F.posexplode(F.coalesce(items, F.array(F.from_json("doc", element)))).alias("_pos", "o"),
+    )
+    o = F.col("o")
+    own = about.columns(o) | {
+        "row_id": F.concat_ws("-", "_file_key", F.col("_pos").cast("string")),
+        "namespace": o["metadata"]["namespace"],
+        "name": o["metadata"]["name"],
+        "labels": o["metadata"]["labels"],
+    }
+    return objects.select(*[own[c].alias(c) if c in own else F.col(c) for c in schema_of(table).names])
+
+
+def read_all_snapshot_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """Every dumped object below ``path`` in one table: the columns of all snapshot tables, NULL where a kind has none."""
+    tables = []
+    for name, about in OBJECT_TABLES.items():
+        rows = read_snapshot_dumps(spark, path, name)
+        tables.append(rows if "kind" in rows.columns else rows.withColumn("kind", F.lit(next(iter(about.kinds.values())))))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -33,10 +33,10 @@ def test_list_and_single_documents(spark, scratch):
     assert nodes["cp-0"].cluster_name == "c1" and nodes["cp-0"].snapshot_ts.year == 2026
     assert nodes["w-0"].labels is None and nodes["w-0"].conditions is None
 
-    d = read_snapshot_dumps(spark, scratch, "deployments").collect()
+    d = read_snapshot_dumps(spark, scratch, "controllers").collect()
     assert len(d) == 1 and (d[0].spec_replicas, d[0].ready_replicas, d[0].available_replicas) == (2, 1, None)
     assert [(v.kind, v.name) for v in d[0].volumes] == [("ConfigMap", "cm"), ("Secret", "s")]
 
-    ns = read_snapshot_dumps(spark, scratch, "namespaces").collect()
+    ns = read_snapshot_dumps(spark, scratch, "resources").collect()
     assert [(r.cluster_name, r.kind, r.name, r.phase, r.labels["stress-test"]) for r in ns] == [
         ("c2", "Namespace", "ns", "Active", "true")]

@@ -2,33 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.catalog import BASELINE_METRICS, COMPARE_METRICS, METRICS, TREND_METRICS
+from fleetlens.catalog import BASELINE_METRICS, COMPARE_METRICS, METRICS, TREND_METRICS, Metric
 from fleetlens.functions.columns import pct
 from fleetlens.operators.common import better_of, long_metrics, pick_per_key, previous_in_sequence
 from fleetlens.operators.history import latest_results, recent_results
 from fleetlens.sources.tables import clean_results
 
 
-def _sides(long: DataFrame, pairs: DataFrame | None, left: str, right: str, match: list[str]) -> DataFrame:
-    """Join the long (cluster, test, metric, value) table with itself for each compared pair.
+def _values(metrics: Sequence[Metric], side: str) -> Column:
+    """The metrics of a row as one struct column ``side``."""
+    return F.struct(*[F.col(m.key).cast("double").alias(m.key) for m in metrics]).alias(side)
+
+
+def _metric_pairs(joined: DataFrame, metrics: Sequence[Metric], keep: Sequence[str]) -> DataFrame:
+    """One row per metric that both structs ``_first`` and ``_second`` hold: ``keep``, metric, ``_a`` and ``_b``.
+
+    Sides are joined once per test and taken apart afterwards, so a shuffle moves one row per test, not per metric.
+    """
+    cells = [F.struct(F.lit(m.key).alias("metric"), F.col(f"_first.{m.key}").alias("_a"), F.col(f"_second.{m.key}").alias("_b")) for m in metrics]
+    known = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("_a", "_b")]
+    return joined.select(*keep, F.inline(F.array(*cells))).where(known[0] & known[1])
+
+
+def _sides(latest: DataFrame, metrics: Sequence[Metric], pairs: DataFrame | None, left: str, right: str) -> DataFrame:
+    """The latest results of each compared pair of clusters, matched by test, one row per metric.
 
     With ``pairs`` (columns ``left``, ``right``) the pair list drives two
     equi-joins.  Without it every ordered pair of distinct clusters sharing
-    the ``match`` keys is compared: an equi-join on those keys whose output
+    a test is compared: an equi-join on the test whose output
     is, by definition, quadratic in the number of clusters.
     """
-    a = long.select(F.col("cluster_name").alias(left), *match, F.col("value").alias("_a"))
-    b = long.select(F.col("cluster_name").alias(right), *match, F.col("value").alias("_b"))
+    a = latest.select(F.col("cluster_name").alias(left), "test_name", _values(metrics, "_first"))
+    b = latest.select(F.col("cluster_name").alias(right), "test_name", _values(metrics, "_second"))
     if pairs is None:
-        return a.join(b, match).where(F.col(left) != F.col(right))
-    p = pairs.select(left, right).distinct()
-    return p.join(a, left).join(b, [right, *match])
+        joined = a.join(b, "test_name").where(F.col(left) != F.col(right))
+    else:
+        joined = pairs.select(left, right).distinct().join(a, left).join(b, [right, "test_name"])
+    return _metric_pairs(joined, metrics, [left, right, "test_name"])
 
 
-def compare_clusters(results: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def compare_clusters(results: DataFrame, pairs: DataFrame | None = None, test: str | None = None) -> DataFrame:
     """Latest good results of two clusters matched by test, for ten metrics.
 
     ``difference`` = second - first; ``change_pct`` = difference / first * 100,
@@ -36,10 +54,12 @@ def compare_clusters(results: DataFrame, pairs: DataFrame | None = None) -> Data
     difference points the metric's better way, else 'degraded'.  A metric is
     skipped when either side is NULL.  ``pairs`` has columns first_cluster,
     second_cluster; by default every ordered pair of distinct clusters.
+    ``test`` restricts the comparison to one test.
     """
+    if test is not None:
+        results = results.where(F.col("test_name") == test)
     latest = latest_results(results, [m.key for m in COMPARE_METRICS])
-    long = long_metrics(latest, COMPARE_METRICS, ["cluster_name", "test_name"])
-    j = _sides(long, pairs, "first_cluster", "second_cluster", ["test_name", "metric"])
+    j = _sides(latest, COMPARE_METRICS, pairs, "first_cluster", "second_cluster")
     diff = F.col("_b") - F.col("_a")
     up = better_of(F.col("metric")) == "higher"
     return j.select(
@@ -77,22 +97,45 @@ def compare_to_baseline(
     (timestamp, uuid).  ``change_pct`` is NULL and status 'undefined' when
     the baseline value is 0; within +-tolerance (inclusive) is 'similar';
     otherwise 'improved' or 'regressed' by the metric's better direction.
-    With no clusters named, every ordered pair of distinct clusters is checked.
+    With no clusters named, every ordered pair of distinct clusters is
+    checked; with only one named, it is paired with every other cluster.
     """
     latest = latest_results(results, [m.key for m in BASELINE_METRICS])
-    long = long_metrics(latest, BASELINE_METRICS, ["cluster_name", "test_name"])
     if baseline is not None and current is not None:
         spark = results.sparkSession
         pairs = spark.createDataFrame([(baseline, current)], "baseline_cluster string, current_cluster string")
-    j = _sides(long, pairs, "baseline_cluster", "current_cluster", ["test_name", "metric"])
+    elif baseline is not None or current is not None:
+        named = F.lit(baseline if current is None else current)
+        others = latest.where(F.col("cluster_name") != named).select(F.col("cluster_name").alias("_other")).distinct()
+        sides = (named, F.col("_other")) if current is None else (F.col("_other"), named)
+        pairs = others.select(sides[0].alias("baseline_cluster"), sides[1].alias("current_cluster"))
+    j = _sides(latest, BASELINE_METRICS, pairs, "baseline_cluster", "current_cluster")
+    return _graded(j, ["baseline_cluster", "current_cluster", "test_name"], tolerance)
+
+
+def _graded(pairs: DataFrame, keep: Sequence[str], tolerance: float) -> DataFrame:
     change, status = baseline_status(F.col("_a"), F.col("_b"), F.col("metric"), tolerance)
-    return j.select(
-        "baseline_cluster", "current_cluster", "test_name", "metric",
-        F.col("_a").alias("baseline_value"), F.col("_b").alias("current_value"),
+    return pairs.select(
+        *keep, "metric", F.col("_a").alias("baseline_value"), F.col("_b").alias("current_value"),
         change.alias("change_pct"), status.alias("status"),
     )
 
 
+def compare_result_sets(baseline: DataFrame, current: DataFrame, tolerance: float = 5.0) -> DataFrame:
+    """Regression check of one set of results against another, such as two imported reports, whatever their clusters.
+
+    Each set is represented, per test, by its error-free row with the greatest
+    (timestamp, uuid); the rules are those of ``compare_to_baseline``.
+    """
+    def best(results: DataFrame, side: str) -> DataFrame:
+        good = clean_results(results).where(F.col("error").isNull() & F.col("test_name").isNotNull())
+        rows = good.select("test_name", "timestamp", "uuid", *[m.key for m in BASELINE_METRICS])
+        return pick_per_key(rows, ["test_name"], ["timestamp", "uuid"]).select("test_name", _values(BASELINE_METRICS, side))
+
+    joined = best(baseline, "_first").join(best(current, "_second"), "test_name")
+    return _graded(_metric_pairs(joined, BASELINE_METRICS, ["test_name"]), ["test_name"], tolerance)
+
+
 def comparison_summary(comparison: DataFrame) -> DataFrame:
     """Count and share of each status per compared pair of a compare_clusters or compare_to_baseline output."""
     cols = comparison.columns
@@ -179,17 +222,12 @@ def fleet_regression_scan(results: DataFrame, tolerance: float = 5.0) -> DataFra
     good = df.where(F.col("error").isNull()).select(
         "cluster_name", "run_uuid", "test_name", "timestamp", "uuid", *[m.key for m in BASELINE_METRICS])
     best = pick_per_key(good, ["cluster_name", "run_uuid", "test_name"], ["timestamp", "uuid"])
-    long = long_metrics(best, BASELINE_METRICS, ["cluster_name", "run_uuid", "test_name"])
-    cur = long.select("cluster_name", "run_uuid", "test_name", "metric", F.col("value").alias("current_value"))
-    prev = long.select("cluster_name", F.col("run_uuid").alias("previous_run_uuid"), "test_name", "metric",
-                       F.col("value").alias("baseline_value"))
+    cur = best.select("cluster_name", "run_uuid", "test_name", _values(BASELINE_METRICS, "_second"))
+    prev = best.select("cluster_name", F.col("run_uuid").alias("previous_run_uuid"), "test_name", _values(BASELINE_METRICS, "_first"))
     j = seq.select("cluster_name", "run_uuid", "previous_run_uuid").join(cur, ["cluster_name", "run_uuid"]).join(
-        prev, ["cluster_name", "previous_run_uuid", "test_name", "metric"])
-    change, status = baseline_status(F.col("baseline_value"), F.col("current_value"), F.col("metric"), tolerance)
-    return j.select(
-        "cluster_name", "run_uuid", "previous_run_uuid", "test_name", "metric", "baseline_value",
-        "current_value", change.alias("change_pct"), status.alias("_status"),
-    ).where(F.col("_status") == "regressed").drop("_status")
+        prev, ["cluster_name", "previous_run_uuid", "test_name"])
+    keep = ["cluster_name", "run_uuid", "previous_run_uuid", "test_name"]
+    return _graded(_metric_pairs(j, BASELINE_METRICS, keep), keep, tolerance).where("status = 'regressed'").drop("status")
 
 
 def node_outliers(results: DataFrame, factor: float = 1.5, accuracy: int = 10000) -> DataFrame:

@@ -219,3 +219,19 @@ def test_node_outliers_match_brute_force(spark, data_dir):
                     if med != 0 and (v > med * factor if m.better == "lower" else v < med / factor):
                         want[(c, t, m.key, n)] = (v, med, len(xs))
         assert got == want and (factor > 1.2 or want), factor
+
+
+def test_comparison_of_one_test_one_cluster_and_two_sets(spark):
+    rows = results_df(spark, [
+        result("a1", cluster="a", test="t1", iops_read=100.0), result("a2", cluster="a", test="t2", iops_read=10.0),
+        result("b1", cluster="b", test="t1", iops_read=80.0), result("b2", cluster="b", test="t2", iops_read=10.0),
+        result("c1", cluster="c", test="t1", iops_read=float("nan")), result("c2", cluster="c", test="t2", iops_read=20.0)])
+    one = compare.compare_clusters(rows, test="t1").collect()
+    assert {(r.first_cluster, r.second_cluster, r.test_name) for r in one} == {("a", "b", "t1"), ("b", "a", "t1")}
+    against_a = compare.compare_to_baseline(rows, baseline="a").collect()
+    assert {(r.baseline_cluster, r.current_cluster, r.test_name, r.status) for r in against_a} == {
+        ("a", "b", "t1", "regressed"), ("a", "b", "t2", "similar"), ("a", "c", "t2", "improved")}
+    assert {r.baseline_cluster for r in compare.compare_to_baseline(rows, current="a").collect()} == {"b", "c"}
+    sets = compare.compare_result_sets(rows.where("cluster_name = 'a'"), rows.where("cluster_name = 'b'")).collect()
+    assert {(r.test_name, r.metric, r.change_pct, r.status) for r in sets} == {
+        ("t1", "iops_read", -20.0, "regressed"), ("t2", "iops_read", 0.0, "similar")}

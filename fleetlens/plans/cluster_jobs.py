@@ -71,7 +71,7 @@ def fleet_inventory_census(spark: SparkSession, root: str) -> DataFrame:
     """The census of every snapshot, written as a table partitioned by cluster and read back."""
     out = f"{job_folder(spark, 'fleet_inventory_census')}/census"
     census = inventory.resource_census(_t(spark, root, "resources"), _t(spark, root, "pods"))
-    census.write.mode("overwrite").partitionBy("cluster_name").parquet(out)
+    census.write.partitionBy("cluster_name").parquet(out)
     return spark.read.schema(census.schema).parquet(out).select("cluster_name", "snapshot_ts", "kind", "measure", "value")
 
 
@@ -124,9 +124,9 @@ def build_job_health(spark: SparkSession, root: str) -> DataFrame:
     """Build-job rollup per poll; job status, unhealthy pods and their container failures are written as side tables."""
     out = job_folder(spark, "build_job_health")
     polls, pods = _t(spark, root, "job_polls"), _t(spark, root, "pods")
-    health.job_status(polls).write.mode("overwrite").parquet(f"{out}/job_status")
-    health.unhealthy_pod_list(pods).write.mode("overwrite").parquet(f"{out}/unhealthy_pods")
-    health.container_failures(pods).write.mode("overwrite").parquet(f"{out}/container_failures")
+    health.job_status(polls).write.parquet(f"{out}/job_status")
+    health.unhealthy_pod_list(pods).write.parquet(f"{out}/unhealthy_pods")
+    health.container_failures(pods).write.parquet(f"{out}/container_failures")
     return health.job_rollup(polls)
 
 

@@ -4,10 +4,10 @@ Each job reads its table as a file stream, keeps a checkpoint folder, and
 writes micro-batch output so that a stop and restart neither loses nor
 repeats rows:
 
-* the build-job watches aggregate each micro-batch by itself and write it to its
-  own ``batch_id=N`` folder (overwritten on replay); the final answer merges
-  these parts with an aggregate that gives the same result however the rows
-  were dealt over batches, so no observation is ever too late;
+* the watches append each micro-batch, summarised by itself, to a table of
+  parts; the final answer merges these with aggregates (minimum, maximum, one row
+  per object) that give the same result however the rows were dealt over batches and
+  if a replayed batch was written twice, so no observation is ever too late;
 * the ingest appends only rows whose key is not stored yet.
 
 ``availableNow`` runs drain what is there and stop, which is how the jobs
@@ -16,6 +16,7 @@ are tested; the same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -43,11 +44,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def versioned_writer(path: str, summarise: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch target writing each micro-batch, summarised if asked, to ``path/batch_id=N`` (idempotent on replay)."""
+def parts_writer(path: str, summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch target appending a summary of each micro-batch to the table at ``path``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        (summarise(df) if summarise else df).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        summarise(df).write.mode("append").parquet(path)
 
     return write
 
@@ -59,8 +60,8 @@ def run_available(stream: DataFrame, mode: str, target: Callable, checkpoint: st
     q.awaitTermination()
 
 
-def read_versions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """All micro-batch versions written by ``versioned_writer`` (empty when none was written)."""
+def read_parts(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Everything written by ``parts_writer`` (empty when nothing was)."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -89,7 +90,7 @@ def window_progress(polls: DataFrame, window: str = "10 seconds") -> DataFrame:
 
 
 def progress_from_updates(updates: DataFrame) -> DataFrame:
-    """Window counters from the update versions: the latest observation per job and window, then counts."""
+    """Window counters from the appended parts: the latest observation per job and window, then counts."""
     last = updates.groupBy("cluster_name", "run_id", "window_start", "namespace", "name").agg(
         F.max("last").alias("last"))
     flat = last.select("cluster_name", "run_id", "window_start", "namespace", "name", "last.succeeded",
@@ -120,8 +121,8 @@ def stream_job_progress(spark: SparkSession, root: str, out: str, max_files: int
     """Run the 10-second progress watch over the polls of ``root``; return the final counters."""
     updates = f"{out}/progress_updates"
     run_available(stream_table(spark, root, "job_polls", max_files), "append",
-                  versioned_writer(updates, window_progress), f"{out}/_checkpoint_progress")
-    return progress_from_updates(read_versions(spark, updates, _PROGRESS_UPDATES))
+                  parts_writer(updates, window_progress), f"{out}/_checkpoint_progress")
+    return progress_from_updates(read_parts(spark, updates, _PROGRESS_UPDATES))
 
 
 def stream_job_completion(spark: SparkSession, root: str, out: str, timeout_s: int = 3600,
@@ -129,37 +130,43 @@ def stream_job_completion(spark: SparkSession, root: str, out: str, timeout_s: i
     """Run the completion watch over the polls of ``root``; return one verdict per run."""
     updates = f"{out}/poll_updates"
     run_available(stream_table(spark, root, "job_polls", max_files), "append",
-                  versioned_writer(updates, poll_activity), f"{out}/_checkpoint_polls")
-    return completion_from_updates(read_versions(spark, updates, _POLL_UPDATES), timeout_s)
+                  parts_writer(updates, poll_activity), f"{out}/_checkpoint_polls")
+    return completion_from_updates(read_parts(spark, updates, _POLL_UPDATES), timeout_s)
 
 
 def build_job_watch(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Both watches over the same stream: progress counters written as a table, verdicts returned."""
-    progress = stream_job_progress(spark, root, out)
-    progress.write.mode("overwrite").parquet(f"{out}/progress")
-    verdicts = stream_job_completion(spark, root, out)
-    verdicts.write.mode("overwrite").parquet(f"{out}/verdicts")
-    return spark.read.parquet(f"{out}/verdicts")
+    """Both watches over the same stream: counters and verdicts written as tables of a new folder in ``out``, verdicts returned."""
+    tables = f"{out}/tables-{uuid.uuid4().hex}"
+    stream_job_progress(spark, root, out).write.parquet(f"{tables}/progress")
+    stream_job_completion(spark, root, out).write.parquet(f"{tables}/verdicts")
+    return spark.read.parquet(f"{tables}/verdicts")
 
 
 # ---------------------------------------------------------------- readiness
 
+# Per snapshot table, the columns that readiness depends on.
+_OBJECT = ["row_id", "cluster_name", "run_id", "snapshot_ts", "namespace", "name"]
+READINESS_COLUMNS = {
+    "resources": [*_OBJECT, "kind", "phase"],
+    "controllers": [*_OBJECT, "kind", "spec_replicas", "replicas", "ready_replicas", "available_replicas", "updated_replicas"],
+    "pods": [*_OBJECT, "labels", "phase", "conditions", "container_statuses"],
+}
+
+
 def stream_readiness(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
     """Stream the three snapshot tables into a landing area, then decide readiness per object.
 
-    Readiness of a deployment needs the pods of the same snapshot, so each
-    table lands unchanged (appended per micro-batch, idempotently) and the
-    verdicts are computed over what has landed.
+    Readiness of a deployment needs the pods of the same snapshot, so the
+    needed columns of each table land row by row and the verdicts are computed
+    over what has landed.
     """
-    landed = {}
-    for name in ("resources", "controllers", "pods"):
+    landed = []
+    for name, columns in READINESS_COLUMNS.items():
         path = f"{out}/landing/{name}"
-        run_available(stream_table(spark, root, name, max_files), "append", versioned_writer(path),
-                      f"{out}/_checkpoint_{name}")
-        landed[name] = read_versions(spark, path, schema_of(name)).drop("batch_id")
-    res, ctl, pods = landed["resources"], landed["controllers"], landed["pods"]
-    obs = health.readiness_observations(res, ctl, pods)
-    return health.readiness_verdicts(obs, health.run_snapshots(res, ctl, pods))
+        run_available(stream_table(spark, root, name, max_files).select(*columns), "append",
+                      parts_writer(path, lambda rows: rows), f"{out}/_checkpoint_{name}")
+        landed.append(read_parts(spark, path, StructType([schema_of(name)[c] for c in columns])))
+    return health.readiness_verdicts(health.readiness_observations(*landed), health.run_snapshots(*landed))
 
 
 # ------------------------------------------------------------------- ingest

@@ -79,6 +79,8 @@ _CONTAINERS = frozenset("div section article main nav header footer aside form u
 _OUTSIDE = frozenset("nav footer aside form dialog menu".split())
 _WORD = re.compile(r"[a-z]+")
 _HINT = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: Names such as has-sidebar tell what an element holds, not what it is.
+_INSIDE = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*")
 #: Words in class, id or role that mark a region outside the main text.
 _HINTS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup modal overlay "
@@ -96,18 +98,25 @@ class Block:
 
 
 def _region(name: str, attributes: str, outer: int, in_form: bool) -> int:
-    """Region inside an element: 1 article, 0 none, -1 outside the main text."""
-    hints = {w for m in _HINT.finditer(attributes) for w in _WORD.findall(" ".join(filter(None, m.groups()[1:])).lower())}
+    """Region inside an element: 1 article, 0 none, -1 outside the main text.
+
+    A name such as main-menu is a menu's; 'main' marks the article only where nothing speaks against it.
+    """
+    given = [(m[1].lower(), _INSIDE.sub("", (m[2] or m[3] or m[4] or "").lower())) for m in _HINT.finditer(attributes)]
+    names = {n for _, value in given for n in value.split()}
+    # an element called just 'main' is judged by its other whole names, not by parts of them as in search-page
+    whole = "main" in names and name not in ("ul", "ol", "dl")
+    hints = names if whole else {w for _, value in given for w in _WORD.findall(value)}
     if name == "body":
         return outer
-    if name in ("article", "main") or "main" in hints and outer == 0:
+    if name in ("article", "main") or ("role", "main") in given and name not in _OUTSIDE:
         marked = hints & {"comment", "comments", "related", "ad", "sponsored", "promo"}
         return -1 if marked or outer < 0 and not in_form else 1
     if name in _OUTSIDE or hints & _HINTS:
         return -1
     if outer == 0 and (name == "header" or "header" in hints):
         return -1
-    return outer
+    return 1 if outer == 0 and "main" in hints else outer
 
 
 def blocks_of(page: str) -> list[Block]:

@@ -101,6 +101,15 @@ def test_main_text_without_landmarks():
     assert html_text.main_text(page, html_text.labelled_tree()) == "\n".join(body)
 
 
+def test_menus_named_main_are_no_main_text():
+    tree = html_text.labelled_tree()
+    for element in ('nav class="main-nav"', 'ul id="main-menu"', 'aside class="main-sidebar"', 'footer class="main-footer"', 'div class="main-header"'):
+        page = f"<{element}>Ten plain words that stand in a menu or footer</{element.split()[0]}><div id=main class=has-sidebar><p>Text"
+        assert html_text.main_text(page, tree) == "Text", element
+    for element in ('div role="main" class="content-sidebar"', 'div class="main-content with-sidebar"', "div id=main class=search-page"):
+        assert html_text.main_text(f"<{element}><p>Text</div>", tree) == "Text", element
+
+
 def test_personal_data_formats():
     # made-up identifiers
     text = "a.b@c.de, x@y @z.com@w.org é 1.2.3.4.5.6.7.8 999.1.1.1, 4111 1111-1111 1111, 4111111111111112, +1 (212) 555-0100."

@@ -2,8 +2,8 @@
 
 A page is cut into blocks at its block-level tags, without building a document
 tree.  Each block is described by its words, the share of them inside links, the
-same two numbers of its neighbours, and the region of the page it stands in.  A
-decision tree trained on the labelled blocks below tells main text from the rest.
+same two numbers of its neighbours, the region of the page it stands in, and, where
+no landmark tells the region, how much running text it is part of.  A decision tree trained on the labelled blocks below tells main text from the rest.
 """
 
 from __future__ import annotations
@@ -18,48 +18,72 @@ from pyspark.sql import DataFrame
 from fleetlens.llm.rows import map_texts
 
 #: Features of a block, in the order of the labelled rows.
-FEATURES = ("region", "words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after")
+FEATURES = ("region", "words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after", "running")
 
 #: Made-up labelled blocks: region (1 article, 0 none, -1 menu, advert, footer and the like), the other
-#: features, and whether the block is main text.
+#: features (running text is counted in region 0 only), and whether the block is main text.
 LABELLED_BLOCKS = """
-1 9 0 0 0 80 0 yes
-1 80 0 9 0 45 0 yes
-1 45 0.1 80 0 2 0 yes
-1 2 0 45 0.1 60 0 yes
-1 1 0 2 0 1 0 yes
-1 12 1 60 0 40 0 yes
-1 300 0.02 1 0 0 0 yes
-1 5 0.6 30 0 6 1 yes
-1 1 1 5 0 8 0 yes
-0 60 0 8 0 75 0.05 yes
-0 75 0.05 60 0 50 0 yes
-0 35 0.1 75 0 3 1 yes
-0 8 0 3 1 60 0 yes
-0 14 0 70 0 55 0 yes
-0 6 0 90 0 65 0 yes
-0 120 0.2 2 1 2 1 yes
-0 3 1 2 1 4 1 no
-0 2 1 2 1 60 0 no
-0 11 1 4 1 90 0 no
-0 4 1 65 0 3 1 no
-0 2 1 3 1 3 1 no
-0 1 1 0 0 2 1 no
-0 12 0.9 4 1 5 1 no
-0 30 0.8 6 1 6 1 no
-0 4 0 2 1 3 1 no
-0 5 0 3 1 0 0 no
-0 7 0 1 1 2 1 no
-0 6 0.2 4 0.5 5 0.5 no
--1 3 1 0 0 3 1 no
--1 1 1 1 1 1 1 no
--1 9 0 3 1 70 0 no
--1 40 0 80 0 30 0 no
--1 90 0 45 0 60 0 no
--1 150 0.05 60 0 0 0 no
--1 15 0 70 0 1 0 no
--1 1 0 15 0 80 0 no
--1 25 0.3 200 0 0 0 no
+1 9 0 0 0 80 0 0 yes
+1 80 0 9 0 45 0 0 yes
+1 45 0.1 80 0 2 0 0 yes
+1 2 0 45 0.1 60 0 0 yes
+1 1 0 2 0 1 0 0 yes
+1 12 1 60 0 40 0 0 yes
+1 300 0.02 1 0 0 0 0 yes
+1 5 0.6 30 0 6 1 0 yes
+1 1 1 5 0 8 0 0 yes
+0 60 0 8 0 75 0.05 200 yes
+0 75 0.05 60 0 50 0 200 yes
+0 35 0.1 75 0 3 1 180 yes
+0 8 0 3 1 60 0 70 yes
+0 14 0 70 0 55 0 140 yes
+0 6 0 90 0 65 0 160 yes
+0 120 0.2 2 1 2 1 96 yes
+0 3 1 2 1 4 1 0 no
+0 2 1 2 1 60 0 0 no
+0 11 1 4 1 90 0 0 no
+0 4 1 65 0 3 1 0 no
+0 2 1 3 1 3 1 0 no
+0 1 1 0 0 2 1 0 no
+0 12 0.9 4 1 5 1 0 no
+0 30 0.8 6 1 6 1 0 no
+0 4 0 2 1 3 1 4 no
+0 5 0 3 1 0 0 5 no
+0 7 0 1 1 2 1 7 no
+0 6 0.2 4 0.5 5 0.5 9 no
+0 3 0 2 1 60 0 150 yes
+0 5 0 3 0 4 0 90 yes
+0 4 0 40 0 2 1 44 yes
+0 2 0 6 0 5 0 40 yes
+0 40 0.5 50 0 30 0 100 yes
+0 12 0.4 3 0 6 0 60 yes
+0 30 0.8 55 0 3 1 120 yes
+0 10 1 60 0 45 0 60 yes
+0 3 1 4 1 3 1 50 yes
+0 8 0 3 1 2 1 8 yes
+0 9 0.2 0 0 0 0 8 yes
+0 12 0 2 1 4 1 12 yes
+0 20 0.1 3 1 2 1 18 yes
+0 30 0.2 4 1 3 1 24 yes
+0 12 0 12 0 3 1 24 yes
+0 8 0 12 0 10 0 30 yes
+0 16 0.2 9 0 3 1 22 yes
+0 3 0 12 0 12 0 27 yes
+0 8 0.25 0 0 3 1 6 yes
+0 30 0.6 50 0 30 0 120 yes
+0 20 0.65 3 0 6 0 60 yes
+0 14 0.6 15 0.6 14 0.6 30 no
+0 4 0 5 0 3 1 14 no
+0 3 0 60 1 6 0 16 no
+-1 3 1 0 0 3 1 0 no
+-1 1 1 1 1 1 1 0 no
+-1 9 0 3 1 70 0 0 no
+-1 40 0 80 0 30 0 0 no
+-1 90 0 45 0 60 0 0 no
+-1 150 0.05 60 0 0 0 0 no
+-1 15 0 70 0 1 0 0 no
+-1 1 0 15 0 80 0 0 no
+-1 25 0.3 200 0 0 0 0 no
 """
 
 _TOKEN = re.compile(
@@ -138,7 +162,9 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         words = "".join(text).split()
         if words:
-            blocks.append(Block(" ".join(words), region, len(words), min(1.0, linked / len(words))))
+            # bars and dots between links are no words
+            said = sum(any(map(str.isalnum, w)) for w in words) if linked else 0
+            blocks.append(Block(" ".join(words), region, len(words), min(1.0, linked / max(1, said))))
         text.clear()
         linked = 0
 
@@ -172,11 +198,37 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
+def running_text(blocks: list[Block]) -> list[float]:
+    """Words outside links in the run of text around each block of region 0; 0 for other blocks.
+
+    Menus and article text end a run; adverts and the like inside it don't.  A menu
+    has the smaller one of the runs before and after it, so only a list of links inside a text counts.
+    """
+    out = [0.0] * len(blocks)
+    runs: list[tuple[str, list[int]]] = []
+    sizes = [0.0]
+    for i, b in enumerate(blocks):
+        if b.region < 0:
+            continue
+        plain = b.words * (1 - b.link_share)
+        kind = "article" if b.region else "menu" if b.link_share > 0.5 and plain < 5 else "text"
+        if not runs or runs[-1][0] != kind:
+            runs.append((kind, []))
+            sizes.append(0.0)
+        runs[-1][1].append(i)
+        sizes[-1] += plain if kind == "text" else 0
+    sizes.append(0.0)
+    for k, (kind, members) in enumerate(runs, 1):
+        for i in members if kind != "article" else ():
+            out[i] = min(sizes[k - 1], sizes[k + 1]) if kind == "menu" else sizes[k]
+    return out
+
+
 def features_of(blocks: list[Block]) -> list[tuple]:
     """Feature values of each block, with zeros for missing neighbours."""
     none = Block("", 0, 0, 0.0)
-    around = zip([none, *blocks], blocks, [*blocks[1:], none])
-    return [(b.region, b.words, b.link_share, a.words, a.link_share, c.words, c.link_share) for a, b, c in around]
+    around = zip([none, *blocks], blocks, [*blocks[1:], none], running_text(blocks))
+    return [(b.region, b.words, b.link_share, a.words, a.link_share, c.words, c.link_share, run) for a, b, c, run in around]
 
 
 def train_tree(rows: np.ndarray, labels: np.ndarray, least: int = 1):

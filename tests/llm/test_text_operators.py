@@ -101,6 +101,16 @@ def test_main_text_without_landmarks():
     assert html_text.main_text(page, html_text.labelled_tree()) == "\n".join(body)
 
 
+def test_short_and_link_rich_blocks_without_landmarks():
+    menu = "".join(f'<div><a href="{i}">Item {i}</a></div>' for i in range(9))
+    long = " ".join(f"w{k}" for k in range(40))
+    links = "Read <a href=x>the report of the year</a> and <a href=y>what others say</a> or ask us"
+    body = ["Storm hits coast", "What we know", long, "No one was hurt.", "It is over.", links, "Aftermath", long, "Repairs go on."]
+    page = menu + "".join(f"<div>{b}</div>" for b in body) + menu + "<div>(c) The Paper</div>"
+    assert html_text.main_text(page, html_text.labelled_tree()) == re.sub("<.*?>", "", "\n".join(body))
+    assert html_text.main_text(menu + "<div>Only one sentence of eight words stands here.</div>" + menu, html_text.labelled_tree()) != ""
+
+
 def test_menus_named_main_are_no_main_text():
     tree = html_text.labelled_tree()
     for element in ('nav class="main-nav"', 'ul id="main-menu"', 'aside class="main-sidebar"', 'footer class="main-footer"', 'div class="main-header"'):

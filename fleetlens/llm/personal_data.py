@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.rows import map_texts
@@ -30,6 +30,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@]\S*")
+_GROUP = r"\(?[0-9](?:[0-9()./–-]{0,30}[0-9])?\)?"
+# Digit groups with one blank, or a dash or slash among blanks, between them, up to the end of a word.
+_GROUPS = re.compile(rf"(?<![^\s=:(\[{{<|*#>\"']){_GROUP}(?:[ \u00a0\u202f](?:[/–-][ \u00a0\u202f])?{_GROUP})+(?=[.,;:!?)\]}}<>|*#$%&\"']*(?!\S))")
 _EDGE = ".,;:!?()[]{}<>|*#$%&\"'"
 
 
@@ -69,9 +72,25 @@ def formatted_data(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def grouped_numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of numbers of 4 to 19 digits written in several groups, such as 030 123 45 67 or (212) 555-0100."""
+    for m in _GROUPS.finditer(text):
+        start, end = m.span()
+        if m[0][0] == "(" and m[0].find(")") in (-1, len(m[0]) - 1):
+            start += 1
+        if m[0][-1] == ")" and "(" not in text[start:end]:
+            end -= 1
+        if 4 <= len(_digits(m[0])) <= 19:
+            yield start, end
+
+
 def unknown_identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Spans of words with an @ or at least four digits that touch no known span."""
-    taken = sorted((a, b) for _, a, b in known)
+    """Spans of grouped numbers and of words with an @ or at least four digits that touch no known span.
+
+    Words inside a grouped number are listed too, as the groups may be numbers of their own.
+    """
+    grouped = list(grouped_numbers(text))
+    spans = list(grouped)
     i = 0
     for m in _MARKED.finditer(text):
         start, end = m.span()
@@ -80,9 +99,17 @@ def unknown_identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterato
         word = text[start:end]
         start += len(word) - len(word.lstrip(_EDGE))
         end -= len(word) - len(word.rstrip(_EDGE))
+        while i < len(grouped) and grouped[i][1] < end:
+            i += 1
+        leads_in = i < len(grouped) and start < grouped[i][0] < end
+        if end > start and not leads_in and ("@" in word or len(_digits(word)) >= 4):
+            spans.append((start, end))
+    taken = sorted((a, b) for _, a, b in known)
+    i = 0
+    for start, end in sorted(set(spans)):
         while i < len(taken) and taken[i][1] <= start:
             i += 1
-        if end > start and not (i < len(taken) and taken[i][0] < end) and ("@" in word or len(_digits(word)) >= 4):
+        if not (i < len(taken) and taken[i][0] < end):
             yield start, end
 
 
@@ -152,6 +179,9 @@ def find_personal_data(docs: DataFrame, carry: list[str] | None = None, min_know
     context = scanned.select("row", F.inline("context"))
     patterns = confident_patterns(context, min_known, min_score)
     best = context.where("kind is null").drop("kind").join(patterns, "pattern").groupBy("row", "start", "end").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+    # of a grouped number and a group inside it, the whole number counts
+    before = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    best = best.withColumn("reach", F.max("end").over(before)).where("reach is null or reach < end")
     found = best.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("found"))
     both = F.concat("known", F.coalesce("found", F.expr(f"cast(array() as {SPANS})")))
     by_kind = F.flatten(F.array(*[F.array_sort(spans_of("both", kind)) for kind in KINDS]))

@@ -154,6 +154,19 @@ def test_context_finds_identifiers_of_unknown_format(spark):
     assert all(found[i]["spans"] == found[i]["known"] for i in range(30))
 
 
+def test_numbers_in_groups_are_one_identifier(spark):
+    # made-up numbers
+    text = "a 030 123 45 67, b (212) 555-0100. c=(030 / 12345) in 2020. 1234 x 12 y"
+    assert [text[a:b] for a, b in personal_data.grouped_numbers(text)] == ["030 123 45 67", "(212) 555-0100", "030 / 12345"]
+    rows = [(i, f"you can call +49 30 5550{i:03} today") for i in range(40)]
+    rows += [(100, "you can call 030 123 45 67 today"), (101, "you can call (212) 555-0100 today")]
+    found = {r["doc"]["doc_id"]: r["spans"] for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [[(s["kind"], rows[k][1][s["start"] : s["end"]]) for s in found[i]] for i, k in ((100, 40), (101, 41))] == [
+        [("phone", "030 123 45 67")],
+        [("phone", "(212) 555-0100")],
+    ]
+
+
 def test_chats_round_trip_over_many_batches(spark):
     rnd = random.Random(1)
     # made-up turns that hold pieces of the format's own marks

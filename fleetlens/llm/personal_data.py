@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are recognised by
 their format.  They then serve as seeds: the words around them are patterns, and
 other identifier-like strings that stand in the same surroundings are instances.
-Patterns are scored by how many of their instances are known, instances by their
+Patterns are scored by how well their known instances agree, instances by their
 patterns, in turns.  Strings in the surroundings of a confident pattern are
 reported as that kind although their own format is unknown.
 """
@@ -133,31 +133,36 @@ def _scan(text: str | None) -> tuple[list, list]:
     return [{"kind": k, "start": a, "end": b} for k, a, b in known], context
 
 
-def confident_patterns(context: DataFrame, min_known: int = 5, min_score: float = 0.8, rounds: int = 3) -> DataFrame:
+def confident_patterns(context: DataFrame, min_known: int = 5, min_score: float = 0.8, doubt: float = 0.25) -> DataFrame:
     """``pattern, kind, score`` of the patterns whose instances are mostly of one kind.
 
     ``context`` links patterns to values (``pattern, value, kind``; kind null if unknown).
-    A pattern's score for a kind is the mean score of its distinct values, of which at
-    least ``min_known`` must count for that kind.  Known values score 1; unknown ones score by the
-    patterns they stand in, as independent evidence.
+    A pattern's score for a kind is the share of its distinct values that speak for it among
+    those that speak for any kind; at least ``min_known`` must speak for it.  Known values count 1,
+    unknown ones by the patterns they stand in, as independent evidence.  The rest of the
+    unknown values counts against the pattern by ``doubt`` times its logarithm only, so a source with
+    many identifiers of an unknown format doesn't outvote the known ones.
+    Scores only ever rise, and are computed until none of them does by a hundredth.
     """
     links = stage(context.select("pattern", "value", "kind").distinct(), "pattern-links")
-    sizes = links.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= min_known)
-    seeds = links.where("kind is not null").select("value", "kind").distinct().withColumn("s", F.lit(1.0))
+    sizes = links.groupBy("pattern").agg(F.count("*").alias("n"), F.count("kind").alias("known")).where(F.col("n") >= min_known)
+    seeds = links.where("kind is not null").select("value", "kind").distinct().withColumn("s", F.lit(1.0)).withColumn("seed", F.lit(1))
     edges = links.select("pattern", "value").distinct()
-    scores, before = seeds, -1
-    for _ in range(rounds):
-        scored = edges.join(scores, "value").groupBy("pattern", "kind").agg(F.sum("s").alias("s"), F.count("*").alias("k"))
-        confident = scored.where(F.col("k") >= min_known).join(sizes, "pattern").select("pattern", "kind", (F.col("s") / F.col("n")).alias("score"))
-        confident = stage(confident.where(F.col("score") >= min_score), "patterns")
-        count = confident.count()
-        if count in (0, before):
-            break
-        before = count
-        doubt = F.exp(F.sum(F.log1p(-F.least("score", F.lit(0.999)))))
+    scores, before = seeds, None
+    while True:
+        sums = [F.sum("s").alias("s"), F.count("*").alias("k"), F.sum("seed").alias("own")]
+        scored = edges.join(scores, "value").groupBy("pattern", "kind").agg(*sums).where(F.col("k") >= min_known).join(sizes, "pattern")
+        others = F.greatest(F.lit(0), F.col("known") - F.col("own"))
+        unsettled = F.greatest(F.lit(0.0), F.col("n") - others - F.col("s"))
+        score = F.col("s") / (F.col("s") + others + doubt * F.log1p(unsettled))
+        confident = stage(scored.select("pattern", "kind", score.alias("score")).where(F.col("score") >= min_score), "patterns")
+        reached = confident.agg(F.sum(F.floor(F.col("score") * 100))).first()[0]
+        if reached in (None, before):
+            return confident
+        before = reached
+        wrong = F.exp(F.sum(F.log1p(-F.least("score", F.lit(0.999)))))
         unknown = links.where("kind is null").select("pattern", "value").join(confident, "pattern")
-        scores = seeds.union(unknown.groupBy("value", F.col("kind")).agg((1 - doubt).alias("s")))
-    return confident
+        scores = seeds.union(unknown.groupBy("value", "kind").agg((1 - wrong).alias("s"), F.lit(0).alias("seed")))
 
 
 def spans_of(spans: str, kind: str) -> Column:

@@ -167,6 +167,17 @@ def test_numbers_in_groups_are_one_identifier(spark):
     ]
 
 
+def test_confident_patterns_with_many_unknown_values_and_long_chains(spark):
+    known = [("write to _", v, "email") for v in range(10)] + [("mixed _", v, "email") for v in range(5)]
+    known += [("mixed _", v, "phone") for v in range(20, 25)]
+    # every pattern of the chain shares its values with the one before only
+    chain = [(f"step {k} _", 1000 * k + v, None) for k in range(1, 8) for v in range(20)]
+    chain += [(f"step {k} _", 1000 * (k - 1) + v, None) for k in range(2, 8) for v in range(20)]
+    links = [*known, *(("write to _", 1000 + v, None) for v in range(200)), *chain, *(("number _", v, None) for v in range(90000, 90050))]
+    found = personal_data.confident_patterns(spark.createDataFrame(links, "pattern string, value long, kind string")).collect()
+    assert {(r["pattern"], r["kind"]) for r in found} == {("write to _", "email"), *((f"step {k} _", "email") for k in range(1, 8))}
+
+
 def test_chats_round_trip_over_many_batches(spark):
     rnd = random.Random(1)
     # made-up turns that hold pieces of the format's own marks

@@ -141,12 +141,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, blocks
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the row with the smallest doc_id stays.
 
-    Rows repeated under one doc_id with one fingerprint stay once.  Rows without
-    a doc_id stay, as no group can name them.
+    Rows repeated under one doc_id with one fingerprint stay once; different texts under one
+    doc_id are judged each by its own group.  Rows without a doc_id stay, as no group can name them.
     """
     groups = near_duplicates(docs, shingle, max_bits)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    named = F.col("doc_id") == F.col("component_id")
+    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.count_if(named).alias("n_named"))
+    kept = docs.join(ids.where("n_named = 0"), "doc_id", "left_anti")
+    repeated = ids.where("n > 1 and n_named > 0")
+    compute = lambda: lambda texts: [[fingerprint(t, shingle) for t in texts]]
+    marked = map_texts(kept.join(repeated, "doc_id", "left_semi"), compute, "fingerprint bigint", None)
+    own = groups.where(named).select(F.col("doc_id").alias("id"), F.col("fingerprint").alias("print"))
+    once = marked.join(own, (F.col("doc.doc_id") == F.col("id")) & (F.col("fingerprint") == F.col("print")), "left_semi")
+    once = once.select("doc.*").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)

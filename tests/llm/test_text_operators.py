@@ -76,6 +76,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r["doc_id"] for r in simhash.drop_near_duplicates(docs).collect()} == set(smallest)
 
 
+def test_texts_sharing_a_doc_id_are_judged_each_by_its_group(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(80)) for w in ("one", "two"))
+    rows = [(1, first), (5, first), (5, second), (5, second), (7, second)]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [(1, first), (5, second)]
+
+
 def test_links_of_a_key_with_many_members_are_complete(spark):
     rnd = random.Random(1)
     near = {sum(1 << b for b in rnd.sample(range(20), 3)) for _ in range(300)}

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -103,8 +104,8 @@ def _pattern_blocks(items: DataFrame, item_id: str, window: int, size: int) -> I
         yield dict(patterns)
 
 
-def _search(state: DataFrame, patterns: dict) -> DataFrame:
-    """``state`` with the occurrences of ``patterns`` added to its spans and items."""
+def _search(state: DataFrame, patterns: dict) -> tuple[DataFrame, Broadcast]:
+    """``state`` with the occurrences of ``patterns`` added to its spans and items, and the broadcast it reads them from."""
     by_length: dict[int, dict] = defaultdict(dict)
     for words, ids in patterns.items():
         by_length[len(words)][words] = ids
@@ -127,7 +128,7 @@ def _search(state: DataFrame, patterns: dict) -> DataFrame:
             added = [pa.array(v, t) for v, t in zip((counts, spans, items), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *added], names=names)
 
-    return state.mapInArrow(run, state.schema)
+    return state.mapInArrow(run, state.schema), shared
 
 
 def find_benchmark_passages(
@@ -137,6 +138,7 @@ def find_benchmark_passages(
     item_id: str = "item_id",
     carry: list[str] | None = None,
     block_rows: int = 200_000,
+    blocks_at_once: int = 4,
 ) -> DataFrame:
     """Where documents repeat ``window`` or more consecutive words of a benchmark item.
 
@@ -148,8 +150,9 @@ def find_benchmark_passages(
     without words match nothing; an empty benchmark finds nothing.
 
     Patterns are sent to the executors in blocks of at most ``block_rows``
-    (window, item) pairs, about 60 MB in Python.  Each document passes through
-    the search of every block in the same task.
+    (window, item) pairs, about 60 MB in Python.  A task searches for at most
+    ``blocks_at_once`` blocks; for a larger benchmark the documents are written
+    in between with what was found, and the blocks searched are released.
     """
     state = docs.select(
         as_doc(docs, carry),
@@ -158,8 +161,14 @@ def find_benchmark_passages(
         F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)").alias("spans"),
         F.expr("cast(array() as array<string>)").alias("items"),
     )
+    held: list[Broadcast] = []
     for patterns in _pattern_blocks(items, item_id, window, block_rows):
-        state = _search(state, patterns)
+        if len(held) == blocks_at_once:
+            state = stage(state, "benchmark-passages")
+            while held:
+                held.pop().destroy()
+        state, shared = _search(state, patterns)
+        held.append(shared)
     hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return state.drop("text").withColumn("n_hit", hit)
 

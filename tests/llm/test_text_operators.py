@@ -270,6 +270,13 @@ def test_benchmark_passages_match_brute_force(spark):
     assert clean.count() == len(texts) and clean.columns == ["doc_id", "text", "fingerprint", "spans"]
 
 
+def test_a_task_searches_few_blocks_of_a_large_benchmark(spark):
+    items = spark.createDataFrame([(i, f"a{i} b{i}") for i in range(6)], "item_id long, text string")
+    found = decontaminate.find_benchmark_passages(table(spark, ["a0 b0 x a5 b5"]), items, 2, carry=["doc_id"], block_rows=1, blocks_at_once=4)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+    assert [(r["n_hit"], r["items"]) for r in found.collect()] == [(4, ["0", "5"])]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, ["x"]).where(F.lit(False))
     assert simhash.near_duplicates(none).count() == 0

@@ -16,6 +16,7 @@ from fleetlens.llm.quality_rules import mask_of, passes, rule_ledger
 from fleetlens.llm.simhash import near_duplicates
 from fleetlens.llm.site_quality import fit_text_classifier, score_quality
 from fleetlens.llm.token_counts import count_tokens, read_vocabulary
+from fleetlens.llm.word_runs import find_word_runs
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +101,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy longest-match tokens of every document."""
     counted = count_tokens(table(spark, folder, "documents"), read_vocabulary(vocabulary_file()), ["doc_id"])
     return counted.select("doc.doc_id", "n_words", "n_tokens", "n_unknown")
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """Repetitive stretches of every document: their number, the strongest one, and digests of all and of the collapsed text."""
+    found = find_word_runs(docs, min_words=6, min_repeats=4)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc.doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

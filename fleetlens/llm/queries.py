@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from fleetlens.llm.decontaminate import find_benchmark_passages
 from fleetlens.llm.html_text import extract_main_text
 from fleetlens.llm.line_runs import remove_repeated_runs
+from fleetlens.llm.norm_search import largest_products
 from fleetlens.llm.packing import pack, token_pieces
 from fleetlens.llm.personal_data import KINDS, find_personal_data, spans_of
 from fleetlens.llm.quality_rules import mask_of, passes, rule_ledger
 from fleetlens.llm.simhash import near_duplicates
 from fleetlens.llm.site_quality import fit_text_classifier, score_quality
 from fleetlens.llm.token_counts import count_tokens, read_vocabulary
+from fleetlens.llm.vector_codes import compress_vectors
+from fleetlens.llm.vectors import of_one_length, whole_vectors
 from fleetlens.llm.word_runs import find_word_runs
+from fleetlens.session import stage
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +119,22 @@ def word_run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 entry numbers for every embedding, its error, the errors of its label, and a digest of the codebooks."""
+    columns = {"id": F.col("vec_id"), "label": F.col("label")}
+    coded, books = compress_vectors(table(spark, folder, "embeddings"), columns, parts=16, entries=64, rounds=2)
+    coded = stage(coded, "vector-codes")
+    totals = stage(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    found = coded.alias("c").join(totals.alias("t"), F.col("c.label").eqNullSafe(F.col("t.label")))
+    digits = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    digest = F.lit(books.digest() if books else None).alias("codebooks_sha256")
+    return found.select(F.col("id").alias("vec_id"), F.array_join(digits, "").alias("code"), "error", "label_error", digest)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    vectors = of_one_length(whole_vectors(table(spark, folder, "embeddings"), 1024, {"id": F.col("vec_id").cast("bigint")}))
+    found = largest_products(vectors, F.col("id") % 100 == 0, k=10)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")

@@ -71,3 +71,13 @@ def iso_to_naive(text: str | Column) -> Column:
 def wallclock_utc(text: Column) -> Column:
     """A 'yyyy-MM-dd HH:mm:ss[.fff]' wall-clock text read as UTC."""
     return F.concat(text, F.lit("Z")).try_cast("timestamp")
+
+
+def folder_value(file: Column, name: str) -> Column:
+    """The value of the ``name=`` folder in a file's path; NULL without such a folder or with the writers' mark for NULL."""
+    def unescape(c: Column) -> Column:
+        return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
+
+    # the reported file path is a URI, whose folder names carry the writer's own escaping
+    value = unescape(unescape(F.regexp_extract(file, f"/{name}=([^/]+)/", 1)))
+    return F.when(~value.isin("", "__HIVE_DEFAULT_PARTITION__"), value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,3 +103,30 @@ def running_max(df: DataFrame, keys: Sequence[str], position: str, value: Column
     carry = spans.select(*keys, "_span", F.max("_span_max").over(before).alias("_before"))
     out_df = b.join(carry, [*keys, "_span"], "left")
     return out_df.withColumn(out, F.greatest("_in_span", "_before")).drop("_span", "_v", "_in_span", "_before")
+
+
+def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], at: str, time: str, name: str) -> DataFrame:
+    """``left`` with a struct column ``name``: the latest row of ``right`` under the same keys whose ``time`` is not after ``at``.
+
+    NULL where there is none or ``at`` is NULL; rows of ``right`` without a time never match.  Of several
+    rows at one time the greatest (by its other columns, in order) is taken, so these must be orderable; NULL keys equal each other.
+
+    Both sides are laid on one time line per key, cut into days: each day is ordered by itself and takes over the
+    latest row of the days before, from a table with one row per key and day.  So a key with
+    very many rows is not sorted in one task, and no row is compared with all others of its key.
+    """
+    keys = list(keys)
+    rest = [c for c in right.columns if c not in keys and c != time]
+    found = F.struct(F.col(time), *rest).alias("_found")
+    known = right.where(F.col(time).isNotNull()).select(*keys, F.col(time).alias("_at"), found)
+    asked = left.select(*keys, F.col(at).alias("_at"), F.struct(*left.columns).alias("_left"))
+    line = asked.unionByName(known, allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+    same = [*keys, "_day"]
+    in_day = Window.partitionBy(*same).orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = line.groupBy(*same).agg(F.max("_found").alias("_latest")).select(*same, F.max("_latest").over(before).alias("_carried"))
+    marked = line.withColumn("_own", F.max("_found").over(in_day)).where(F.col("_left").isNotNull())
+    a, b = marked.alias("a"), days.alias("b")
+    matched = a.join(b, reduce(Column.__and__, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in same]), "left")
+    latest = F.when(F.col("a._at").isNotNull(), F.coalesce("_own", "_carried"))
+    return matched.select("a._left.*", latest.alias(name))

@@ -8,6 +8,7 @@ zero counts, and one total row per snapshot (namespace NULL) sums them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -220,3 +221,24 @@ def resource_census(resources: DataFrame, pods: DataFrame, selector: str = DEFAU
                  F.coalesce(F.col(f"{k}_{m}"), F.lit(0)).cast("bigint").alias("value"))
         for k, m in CENSUS_MEASURES])
     return wide.select(*SNAPSHOT, F.inline(cells))
+
+
+def object_list(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every object of the tables nodes, pods, controllers, resources and job_polls in one common layout.
+
+    ``labels`` are 'key=value' texts in sorted order; ``ready_containers`` is given for pods only.
+    """
+    kinds = {"nodes": "Node", "pods": "Pod", "job_polls": "Job"}
+    term = lambda e: F.concat(e["key"], F.lit("="), F.coalesce(e["value"], F.lit("")))
+    lists = []
+    for name in ("nodes", "pods", "controllers", "resources", "job_polls"):
+        rows = tables[name]
+        own = lambda c, kind="string": F.col(c) if c in rows.columns else F.lit(None).cast(kind)
+        ready = F.coalesce(F.size(F.filter(own("container_statuses", "array<struct<ready:boolean>>"), lambda c: c["ready"])), F.lit(0))
+        lists.append(rows.select(
+            (F.lit(kinds[name]) if name in kinds else F.col("kind")).alias("kind"),
+            F.col("obs_id" if name == "job_polls" else "row_id").cast("string").alias("uid"), "cluster_name",
+            F.col("observed_ts" if name == "job_polls" else "snapshot_ts").alias("snapshot_ts"), own("namespace").alias("namespace"), "name",
+            F.sort_array(F.transform(F.map_entries("labels"), term)).alias("labels"), own("phase").alias("phase"),
+            own("spec_replicas", "int").alias("spec_replicas"), F.when(F.lit(name == "pods"), ready.cast("bigint")).alias("ready_containers")))
+    return reduce(DataFrame.union, lists)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import health, inventory
+from fleetlens.operators import changes, health, inventory, scaling
 from fleetlens.session import job_folder
 from fleetlens.sources.tables import read_table
 
@@ -137,3 +137,13 @@ def readiness_latency_summary(spark: SparkSession, root: str) -> DataFrame:
                                          health.run_snapshots(res, ctl, pods))
     return health.readiness_summary(verdicts)
 
+
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Objects created, lost or in a new phase since the previous snapshot, to spot lost data and stuck objects."""
+    return changes.snapshot_changes(changes.snapshot_objects(*(_t(spark, root, t) for t in ("resources", "controllers", "pods"))))
+
+
+def build_scaling_study(spark: SparkSession, root: str) -> DataFrame:
+    """Build-job completion by cluster size, to see how much faster larger clusters finish and whether fewer jobs fail."""
+    return scaling.build_scaling_study(_t(spark, root, "job_polls"), _t(spark, root, "nodes"))

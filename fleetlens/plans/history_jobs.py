@@ -132,3 +132,9 @@ def fleet_standing(spark: SparkSession, root: str) -> DataFrame:
 def fsync_breach_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which a node's disk was too slow for the cluster store."""
     return validate.fsync_breach_episodes(_results(spark, root))
+
+
+def instance_type_fitness(spark: SparkSession, root: str) -> DataFrame:
+    """How well each machine type meets the disk thresholds, to choose hardware for control-plane nodes."""
+    checks = validate.validate_thresholds(_results(spark, root), read_table(spark, root, "thresholds"))
+    return validate.machine_fitness(checks, read_table(spark, root, "nodes"))

@@ -16,14 +16,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from fleetlens.functions.columns import iso_to_utc
+from fleetlens.functions.columns import folder_value, iso_to_utc, strict_json
 from fleetlens.schemas import schema_of
+from fleetlens.session import stage
 
-_META = "metadata STRUCT<name: STRING, namespace: STRING, labels: MAP<STRING, STRING>, creationTimestamp: STRING>"
+_META = "metadata STRUCT<uid: STRING, name: STRING, namespace: STRING, labels: MAP<STRING, STRING>, creationTimestamp: STRING>"
 _CONDITIONS = "conditions ARRAY<STRUCT<type: STRING, status: STRING>>"
 
 
@@ -83,6 +85,11 @@ def _resource(o: Column) -> dict[str, Column]:
     }
 
 
+def _job(o: Column) -> dict[str, Column]:
+    status = o["status"]
+    return {c: status[c] for c in ("succeeded", "failed", "active")}
+
+
 OBJECT_TABLES = {
     "pods": ObjectTable(
         {"pods": "Pod"},
@@ -118,31 +125,28 @@ OBJECT_TABLES = {
         "status STRUCT<phase: STRING>, dockerImageReference STRING",
         _resource,
     ),
+    "job_polls": ObjectTable({"jobs": "Job"}, f"{_META}, status STRUCT<succeeded: INT, failed: INT, active: INT>", _job),
 }
 
 
 def _folder(name: str) -> Column:
-    """The value of the path's ``name=`` folder; NULL without such a folder or with the writers' mark for NULL."""
-    def unescape(c: Column) -> Column:
-        return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
-
-    # the reported file path is a URI, whose folder names carry the writer's own escaping
-    value = unescape(unescape(F.regexp_extract("file", f"/{name}=([^/]+)/", 1)))
-    return F.when(~value.isin("", "__HIVE_DEFAULT_PARTITION__"), value)
+    return folder_value(F.col("file"), name)
 
 
-def read_snapshot_dumps(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The dumps below ``path`` as rows of one snapshot table (pods, nodes, controllers or resources).
-
-    Kinds without a dump folder give no rows; at least one kind of the table must
-    have one.  A file that is not JSON gives one row without a name.
-    """
+def _parsed_dumps(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The table's columns for every dumped object, with ``path`` and a ``reason`` for files that hold none."""
     about = OBJECT_TABLES[table]
-    files = spark.read.option("recursiveFileLookup", "true").text(
-        f"{path.rstrip('/')}/kind={{{','.join(about.kinds)}}}", wholetext=True
-    ).select(F.col("value").alias("doc"), F.col("_metadata.file_path").alias("file"))
+    try:
+        text = spark.read.option("recursiveFileLookup", "true").text(f"{path.rstrip('/')}/kind={{{','.join(about.kinds)}}}", wholetext=True)
+    except AnalysisException:  # no dumps of these kinds
+        return spark.createDataFrame([], StructType([*schema_of(table), *StructType.fromDDL("path STRING, reason STRING")]))
     element = StructType.fromDDL(about.fields)
-    items = F.from_json("doc", StructType.fromDDL(f"items ARRAY<{element.simpleString()}>"))["items"]
+    files = text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("doc"), F.from_json(
+        "value", StructType([StructField("items", ArrayType(element)), *element])).alias("parsed"))
+    single = F.struct(*[F.col(f"parsed.{f.name}") for f in element])
+    named = F.col("parsed.items").isNotNull() | F.col("parsed.metadata.name").isNotNull()
+    reason = F.when(strict_json("doc").isNull(), "not one JSON document").when(~named, "no objects")
+    found = F.when(reason.isNotNull(), F.array(F.lit(None).cast(element))).otherwise(F.coalesce("parsed.items", F.array(single)))
     kinds = F.create_map(*[F.lit(x) for pair in about.kinds.items() for x in pair])
     objects = files.select(
         F.substring(F.sha2("file", 256), 1, 16).alias("_file_key"),
@@ -150,22 +154,53 @@ def read_snapshot_dumps(spark: SparkSession, path: str, table: str) -> DataFrame
         iso_to_utc(_folder("snapshot")).alias("snapshot_ts"),
         _folder("run").alias("run_id"),
         kinds[_folder("kind")].alias("kind"),
-        F.posexplode(F.coalesce(items, F.array(F.from_json("doc", element)))).alias("_pos", "o"),
+        F.col("file").alias("path"),
+        reason.alias("reason"),
+        F.posexplode(found).alias("_pos", "o"),
     )
     o = F.col("o")
+    uid = o["metadata"]["uid"]
     own = about.columns(o) | {
-        "row_id": F.concat_ws("-", "_file_key", F.col("_pos").cast("string")),
+        "row_id": F.coalesce(uid, F.concat_ws("-", "_file_key", F.col("_pos").cast("string"))),
+        "obs_id": F.coalesce(uid.try_cast("bigint"), F.xxhash64("_file_key", "_pos")),
+        "observed_ts": F.col("snapshot_ts"),
         "namespace": o["metadata"]["namespace"],
         "name": o["metadata"]["name"],
         "labels": o["metadata"]["labels"],
     }
-    return objects.select(*[own[c].alias(c) if c in own else F.col(c) for c in schema_of(table).names])
+    return objects.select(*[own[c].alias(c) if c in own else F.col(c) for c in schema_of(table).names], "path", "reason")
+
+
+def read_snapshot_dumps(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The dumps below ``path`` as rows of one snapshot table (pods, nodes, controllers, resources or job_polls).
+
+    An object's id is its uid, or its place in the dump if it has none.  Kinds without a dump folder give no rows, and neither do
+    unreadable files; ``load_snapshot_dumps`` reports those.
+    """
+    return _parsed_dumps(spark, path, table).where("reason is null").select(*schema_of(table).names)
+
+
+def load_snapshot_dumps(spark: SparkSession, path: str, out: str) -> dict[str, DataFrame]:
+    """Load the dumps of all kinds below ``path`` into typed tables in the new folder ``out``; returns them by name.
+
+    Besides the snapshot tables there is ``rejects`` (path, reason): one row for each file that is not one JSON
+    document or holds no object.  The objects of all other files are loaded.  Each file is read once.
+    """
+    rejects = []
+    for table in OBJECT_TABLES:
+        parsed = stage(_parsed_dumps(spark, path, table), "parsed-dumps")
+        parsed.where("reason is null").select(*schema_of(table).names).write.parquet(f"{out}/{table}.parquet")
+        rejects.append(parsed.where("reason is not null").select("path", "reason"))
+    reduce(DataFrame.union, rejects).write.parquet(f"{out}/rejects.parquet")
+    schemas = {t: schema_of(t) for t in OBJECT_TABLES} | {"rejects": StructType.fromDDL("path STRING, reason STRING")}
+    return {name: spark.read.schema(schema).parquet(f"{out}/{name}.parquet") for name, schema in schemas.items()}
 
 
 def read_all_snapshot_dumps(spark: SparkSession, path: str) -> DataFrame:
     """Every dumped object below ``path`` in one table: the columns of all snapshot tables, NULL where a kind has none."""
     tables = []
     for name, about in OBJECT_TABLES.items():
-        rows = read_snapshot_dumps(spark, path, name)
-        tables.append(rows if "kind" in rows.columns else rows.withColumn("kind", F.lit(next(iter(about.kinds.values())))))
+        if name != "job_polls":  # polls of jobs are no snapshot
+            rows = read_snapshot_dumps(spark, path, name)
+            tables.append(rows if "kind" in rows.columns else rows.withColumn("kind", F.lit(next(iter(about.kinds.values())))))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Unit suffixes (upper-cased) and their 1024-based multipliers; no suffix means bytes.
 SIZE_UNITS = {
-    "": 1, "B": 1,
+    "": 1,
     "K": 1024, "KB": 1024, "KIB": 1024,
     "M": 1024**2, "MB": 1024**2, "MIB": 1024**2,
     "G": 1024**3, "GB": 1024**3, "GIB": 1024**3,
@@ -15,7 +15,6 @@ SIZE_UNITS = {
 }
 
 
-
 def size_bytes(text: Column) -> Column:
     """Bytes of a size string: trimmed, case-blind, truncated; empty is 0, unparsable is NULL."""
     s = F.upper(F.trim(text))

@@ -8,7 +8,7 @@ repeats rows:
   parts; the final answer merges these with aggregates (minimum, maximum, one row
   per object) that give the same result however the rows were dealt over batches and
   if a replayed batch was written twice, so no observation is ever too late;
-* the ingest appends only rows whose key is not stored yet.
+* the ingest appends every parsed capture in the same way.
 
 ``availableNow`` runs drain what is there and stop, which is how the jobs
 are tested; the same code runs continuously with a processing-time trigger.
@@ -172,16 +172,17 @@ def stream_readiness(spark: SparkSession, root: str, out: str, max_files: int |
 # ------------------------------------------------------------------- ingest
 
 def results_stream_ingest(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Ingest captures continuously into ``out/results``; rejects go to ``out/rejects``.
+    """Ingest captures continuously; results and rejects are written as tables of a new folder in ``out``, results returned.
 
-    Every micro-batch runs the batch ingest, whose appends skip keys already
-    stored, so replays after a restart add nothing twice.
+    Every parsed capture lands with its capture_id.  Which copy of a file and which capture of a measurement counts is
+    decided over all that has landed, so it does not depend on how captures were dealt over batches.
     """
-    clusters = read_table(spark, root, "clusters")
-    history, rejects = f"{out}/results", f"{out}/rejects"
-
-    def load(df: DataFrame, batch_id: int) -> None:
-        ingest.ingest_captures(df, clusters, history, rejects)
-
-    run_available(stream_table(spark, root, "captures", max_files), "append", load, f"{out}/_checkpoint_ingest")
-    return ingest.read_history(spark, history)
+    captures, clusters = read_table(spark, root, "captures"), read_table(spark, root, "clusters")
+    run_available(stream_table(spark, root, "captures", max_files), "append",
+                  parts_writer(f"{out}/parsed", lambda rows: ingest.parse_captures(rows, clusters)), f"{out}/_checkpoint_ingest")
+    landed = read_parts(spark, f"{out}/parsed", ingest.parse_captures(captures, clusters).schema)
+    parsed = ingest.one_per_file(landed)
+    tables = f"{out}/tables-{uuid.uuid4().hex}"
+    ingest.rejected_rows(parsed).write.parquet(f"{tables}/rejects")
+    ingest.accepted_rows(parsed).write.parquet(f"{tables}/results")
+    return ingest.read_history(spark, f"{tables}/results")

@@ -11,6 +11,7 @@ from fleetlens.schemas import RESULTS_COLUMNS
 from fleetlens.sources.tables import read_results, read_table, table_path
 from fleetlens.streaming import jobs as streams
 from tests.compare import assert_same
+from tests.rows import frame
 
 
 def test_ingest_rerun_appends_nothing(spark, data_dir, scratch):
@@ -127,6 +128,20 @@ def test_polls_arriving_run_by_run_all_count(spark, data_dir, scratch):
     assert_same(verdicts, streams.completion_from_updates(streams.poll_activity(polls)).toPandas())
 
 
+def test_stream_ingest_does_not_depend_on_batches(spark, scratch):
+    # made up: two captures of one measurement and a file collected twice, in either order of arrival
+    text = "  read: IOPS={}, BW=1.0MiB/s\n"
+    row = lambda i, path, iops, ts="2026-01-01T00:00:00Z": (i, "c", "n", "t", "r", ts, "text", text.format(iops), None, path)
+    rows = [row("a", "p1", 100), row("b", "p2", 200), row("d", "p3", 300, "junk"), row("e", "p3", 300, "2026-01-02T00:00:00Z")]
+    for name, order in {"forward": rows, "backward": rows[::-1]}.items():
+        live = f"{scratch}/{name}"
+        frame(spark, "clusters", []).write.parquet(f"{live}/clusters.parquet")
+        for r in order:
+            frame(spark, "captures", [r]).coalesce(1).write.mode("append").parquet(f"{live}/captures.parquet")
+            got = streams.results_stream_ingest(spark, live, f"{live}/out", max_files=1)
+        assert [r["iops_read"] for r in got.collect()] == [100.0]
+
+
 def test_stream_ingest_replay_adds_nothing(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     live, out = f"{scratch}/live", f"{scratch}/ingest"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,29 +89,36 @@ LABELLED_BLOCKS = """
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|svg|math|iframe|select|button|object|canvas)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|annotation)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/><]*)(?P<attributes>(?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+|[^<>]*)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
-#: Tags that stand inside a line of text; all others end a block.
-_INLINE = frozenset(
+#: Elements whose content is no text of the page; if one is left open, it ends at the next block.
+_SILENT = frozenset("svg select button object canvas".split())
+_SAME_TAG = {name: re.compile(rf"</?{name}\b", re.I) for name in _SILENT}
+#: Tags that stand inside a line of text or a formula; all others end a block.
+_INLINE = _SILENT | frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr q rp rt ruby s samp small span strike strong sub sup "
-    "time tt u var wbr".split()
+    "time tt u var wbr math semantics mi mn mo ms mtext mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mtable mtr mtd mspace mstyle option optgroup".split()
 )
 #: Elements that can hold regions; paragraphs, list items and the like are often left open and hold none.
 _CONTAINERS = frozenset("div section article main nav header footer aside form ul ol dl table blockquote figure details dialog menu fieldset body".split())
 _OUTSIDE = frozenset("nav footer aside form dialog menu".split())
-_WORD = re.compile(r"[a-z]+")
 _HINT = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-#: Names such as has-sidebar tell what an element holds, not what it is.
-_INSIDE = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*")
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9][^-_]*|[^-_a-zA-Z0-9]+")
 #: Words in class, id or role that mark a region outside the main text.
-_HINTS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup modal overlay "
-    "newsletter subscribe subscription signup login sidebar widget related recommended share sharing social comment comments disqus respond replies "
+_MARKS = frozenset(
+    "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup modal overlay "
+    "newsletter subscribe subscription signup login sidebar related recommended share sharing social comment comments disqus respond replies "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer masthead toolbar search complementary contentinfo".split()
 )
+#: Words that such names are combined with.  A name with any other word, as in related-work, says what an element is about.
+_FILLERS = frozenset(
+    "main header site page blog post posts article articles entry story stories content body section area region block box bar panel pane container wrapper wrap "
+    "inner outer top bottom left right center primary secondary global mobile desktop sticky fixed list item items link links button buttons icon icons "
+    "title heading text message form field input thread count more user reader group row column slot unit label widget".split()
+)
 
 
 @dataclass
@@ -121,22 +129,33 @@ class Block:
     link_share: float
 
 
+def _words(name: str) -> set[str]:
+    """The words of a class name or id such as main-menu, mainMenu or main_menu; numbers don't count."""
+    return {p.lower() for p in _PART.findall(name) if not p[0].isdigit()}
+
+
 def _region(name: str, attributes: str, outer: int, in_form: bool) -> int:
     """Region inside an element: 1 article, 0 none, -1 outside the main text.
 
-    A name such as main-menu is a menu's; 'main' marks the article only where nothing speaks against it.
+    A class or id tells a region only as a whole: main-menu is a menu, page-builder-widget or
+    related-work could be anything and leave the region as it is.  Ids of an article's sections
+    are places to link to and tell nothing.
     """
-    given = [(m[1].lower(), _INSIDE.sub("", (m[2] or m[3] or m[4] or "").lower())) for m in _HINT.finditer(attributes)]
-    names = {n for _, value in given for n in value.split()}
-    # an element called just 'main' is judged by its other whole names, not by parts of them as in search-page
-    whole = "main" in names and name not in ("ul", "ol", "dl")
-    hints = names if whole else {w for _, value in given for w in _WORD.findall(value)}
+    given = [(m[1].lower(), (m[2] or m[3] or m[4] or "").split()) for m in _HINT.finditer(attributes)]
+    names = [n for kind, values in given for n in values if not (kind == "id" and name == "section" and outer > 0)]
+    called_main = name not in ("ul", "ol", "dl") and any(n.lower() == "main" for n in names)
+    marks, hints = set(), set()
+    for words in map(_words, names):
+        # of an element called just 'main', names in several words, as in search-page, tell what it holds
+        if words <= _MARKS | _FILLERS and not (called_main and len(words) > 1):
+            marks |= words & _MARKS
+            hints |= words
     if name == "body":
         return outer
-    if name in ("article", "main") or ("role", "main") in given and name not in _OUTSIDE:
-        marked = hints & {"comment", "comments", "related", "ad", "sponsored", "promo"}
+    if name in ("article", "main") or called_main and ("role", ["main"]) in given and name not in _OUTSIDE:
+        marked = marks & {"comment", "comments", "related", "ad", "sponsored", "promo"}
         return -1 if marked or outer < 0 and not in_form else 1
-    if name in _OUTSIDE or hints & _HINTS:
+    if name in _OUTSIDE or marks:
         return -1
     if outer == 0 and (name == "header" or "header" in hints):
         return -1
@@ -144,16 +163,18 @@ def _region(name: str, attributes: str, outer: int, in_form: bool) -> int:
 
 
 def blocks_of(page: str) -> list[Block]:
-    """Text blocks of a page in order; comments, scripts, styles and form controls are no text."""
+    """Text blocks of a page in order; comments, scripts, styles, drawings and form controls are no text."""
     blocks: list[Block] = []
     text: list[str] = []
     linked = 0
     region, link = 0, False
     stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
+    silent, ends = "", True  # the element whose content is left out, and whether it has an end tag
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece:
+        if piece and not silent:
             piece = html.unescape(piece)
             text.append(piece)
             linked += len(piece.split()) if link else 0
@@ -175,24 +196,33 @@ def blocks_of(page: str) -> list[Block]:
         name = (m["name"] or "").lower()
         if not name:
             continue
+        if silent and ends:
+            silent = "" if m["close"] and name == silent else silent
+            continue
+        if name in _SILENT and not m["close"] and not m["attributes"].endswith("/"):
+            following = _SAME_TAG[name].search(page, at)
+            silent, ends = name, following is not None and following[0][1] == "/"
+            continue
         if name == "a":
             link = not m["close"]
         elif name == "br":
             text.append(" ")
         if name in _INLINE:
             continue
+        silent = ""
         end_block()
         link = False
         if name not in _CONTAINERS or m["attributes"].endswith("/"):
             continue
         if not m["close"]:
             stack.append((name, region))
-            region = _region(name, m["attributes"], region, name != "form" and any(n == "form" for n, _ in stack))
-        elif any(n == name for n, _ in stack):
-            while True:
-                opened, region = stack.pop()
-                if opened == name:
-                    break
+            region = _region(name, m["attributes"], region, name != "form" and opened["form"] > 0)
+            opened[name] += 1
+        elif opened[name]:
+            last = ""
+            while last != name:
+                last, region = stack.pop()
+                opened[last] -= 1
     add(page[at:])
     end_block()
     return blocks
@@ -276,6 +306,7 @@ def extract_main_text(pages: DataFrame, carry: list[str] | None = None, html_col
 
     Character references are decoded, white space inside a block becomes one space,
     and blocks are joined by newlines.  Null, empty and text-free pages give an empty text.
+    Pages are read whole; the work grows with their length, however deeply they are nested.  Repeated rows are each answered.
     """
     tree = labelled_tree()
     return map_texts(pages, lambda: lambda texts: [[main_text(t, tree) for t in texts]], "text string", carry, html_column)

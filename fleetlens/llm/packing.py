@@ -16,6 +16,7 @@ has a fixed sequence and offset.
 from __future__ import annotations
 
 import base64
+import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
+from tokenizers import Tokenizer
 
 from fleetlens.llm.rows import as_doc, quoted
 from fleetlens.session import stage
@@ -54,10 +56,13 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
     others are full.  A null text is empty and gives one piece with only ``end_id``.
     Special tokens spelled out in a text get their own id.
 
-    ``ranks_file`` is a tiktoken vocabulary file, read on the driver and sent to the executors.
+    ``ranks_file`` is a tiktoken vocabulary file, read on the driver and sent to the executors.  Its fast encoder refuses some texts,
+    such as a million blanks in a row.  These are encoded by the ``tokenizers`` library, from the file of the same
+    name that ends in .json.  Texts are encoded whole, however long; repeated rows each give their pieces.
     """
-    with open(ranks_file, "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    sc = docs.sparkSession.sparkContext
+    with open(ranks_file, "rb") as f, open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as g:
+        ranks, vocabulary = sc.broadcast(f.read()), sc.broadcast(g.read())
     source = docs.select(as_doc(docs, carry), F.col("text").cast("string").alias("text"))
     fields = "piece int, start bigint, length bigint, token_ids binary"
     result = StructType([StructField("doc", source.schema["doc"].dataType), *StructType.fromDDL(fields).fields])
@@ -65,10 +70,17 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(ranks.value)
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoder.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                return np.array(Tokenizer.from_str(vocabulary.value).encode(text, add_special_tokens=False).ids, "<u4")
+
         for batch in batches:
             rows, piece, start, length, ids = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                tokens = encoder.encode_to_numpy(text or "", allowed_special="all").tobytes() + tail
+                tokens = encode(text or "").tobytes() + tail
                 n = len(tokens) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):

@@ -21,11 +21,13 @@ from fleetlens.llm.rows import as_doc, quoted
 from fleetlens.session import stage
 
 
-def fit_text_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, features: int = 1 << 16) -> PipelineModel:
+def fit_text_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, features: int = 1 << 16) -> PipelineModel | float:
     """Logistic regression on the words and punctuation marks of at most ``max_rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``good`` (1 or 0).  The rows taken are those with the
     smallest hash of their doc_id, so that the choice is random but stable.
+
+    If they are all good or all bad, there is nothing to learn: the result is 1.0 or 0.0, or 0.5 without any row.
     """
     chosen = labels.where("good is not null and doc_id is not null").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(chosen, "doc_id")
@@ -33,6 +35,9 @@ def fit_text_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 10_0
     counts = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
     model = LogisticRegression(labelCol="good", regParam=0.001, maxIter=40)
     train = stage(counts.transform(words.transform(rows)).select("features", F.col("good").cast("double")), "training-rows")
+    least, most = train.agg(F.min("good"), F.max("good")).first()
+    if least == most:
+        return 0.5 if least is None else least
     return PipelineModel([words, counts, model.fit(train.coalesce(8))])
 
 
@@ -77,19 +82,22 @@ def site_priors(scored: DataFrame) -> tuple[DataFrame, float, float]:
 
 
 def score_quality(
-    docs: DataFrame, model: PipelineModel, site: Column, section: Column, carry: list[str] | None = None
+    docs: DataFrame, model: PipelineModel | float, site: Column, section: Column, carry: list[str] | None = None
 ) -> DataFrame:
     """Per document: struct ``doc`` (columns ``carry``, all for None), ``text_score``, ``prior`` and ``score`` from 0 to 1.
 
     ``prior`` is what the other documents of its section, its site and the corpus lead to
     expect; ``score`` combines it with the text's own evidence.  Null and empty texts are
-    scored as texts without words.
+    scored as texts without words.  ``model`` is a fitted classifier, or one probability for all texts.
     """
     rows = docs.select(
         as_doc(docs, carry), site.alias("site"), section.alias("section"), F.coalesce(F.col(quoted("text")).cast("string"), F.lit("")).alias("text")
     )
-    p = vector_to_array("probability")[1].alias("p")
-    scored = stage(model.transform(rows).select("doc", "site", "section", p), "text-scores")
+    if isinstance(model, float):
+        judged, p = rows, F.lit(model)
+    else:
+        judged, p = model.transform(rows), vector_to_array("probability")[1]
+    scored = stage(judged.select("doc", "site", "section", p.alias("p")), "text-scores")
     sections, mean, strength = site_priors(scored)
     others = (F.col("s") - F.col("p") + strength * F.col("site_mean")) / (F.col("n") - 1 + strength)
     joined = scored.alias("d").join(

@@ -63,3 +63,12 @@ def test_quality_scores_of_held_out_documents(spark):
     held = scored[(scored.doc_id % 2 == 1) & scored.good.notna()]
     assert ((held.score >= 0.5) == (held.good == 1)).mean() > 0.95
     assert scored[scored.site == "site0"].prior.mean() < scored[scored.site == "site1"].prior.mean() - 0.3
+
+
+def test_quality_without_labels_of_both_kinds(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    for good, expected in (([], 0.5), ([(1, 1), (2, 1)], 1.0), ([(1, 0)], 0.0)):
+        model = fit_text_classifier(docs, spark.createDataFrame(good, "doc_id long, good int"))
+        scores = [r["score"] for r in score_quality(docs, model, F.lit("s"), F.lit("all")).collect()]
+        assert model == expected and len(scores) == 2 and all(abs(x - expected) < 0.01 for x in scores)
+    assert score_quality(docs.where("false"), 0.5, F.lit("s"), F.lit("all")).count() == 0

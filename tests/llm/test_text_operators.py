@@ -3,11 +3,13 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from fleetlens.llm import chat_format, decontaminate, html_text, packing, personal_data, quality_rules, simhash, token_counts
@@ -127,6 +129,41 @@ def test_menus_named_main_are_no_main_text():
         assert html_text.main_text(f"<{element}><p>Text</div>", tree) == "Text", element
 
 
+@pytest.mark.parametrize("page", [
+    '<main><div class="elementor-widget"><p>Text</div></main>',
+    '<div class="elementor-widget"><p>Nine plain words that together make one whole sentence.</div>',
+    '<article><section id="related-work">Text</section></article>',
+    '<article><section id="search-methods">Text</section></article>',
+    '<article><section id="social-impact">Text</section></article>',
+    '<article><section id="comments">Text</section></article>',
+    '<article><div class="market-share">Text</div></article>',
+    "<article>Text<svg/></article>",
+    "<article>Text<button>Buy</article>",
+    "<article>Text<button>Buy<b>now</b></button></article>",
+    '<article>Text</article><div class="commentList"><p>Nice words</div>',
+    '<article>Text<div id="comments"><p>Nice words</div></article>',
+    '<article>Text<div class="related-posts"><p>Other words</div></article>',
+    '<article>Text<div class="ad-300x250">Buy</div></article>',
+    '<article>Text<div class="cookie-notice-bar">We use some</div></article>',
+    '<article>Text<div class="newsletterSignup">Write to us</div></article>',
+])
+def test_regions_are_told_by_whole_names(page):
+    expected = "Nine plain words that together make one whole sentence." if "Nine" in page else "Text"
+    assert html_text.main_text(page, html_text.labelled_tree()) == expected
+
+
+def test_text_after_controls_and_formulas():
+    tree = html_text.labelled_tree()
+    page = "<article><p>One<svg/> a</p><p>Two<svg><text>x</text></svg> b</p><button>Go<p>Three <math><mi>x</mi><mo>=</mo><mn>1</mn></math></p><select><option>A<p>Four<button>B</button></article>"
+    assert html_text.main_text(page, tree) == "One a\nTwo b\nThree x=1\nFour"
+
+
+def test_deeply_nested_page_takes_linear_time():
+    start = time.perf_counter()
+    text = html_text.main_text("<form>" + "<div>" * 30_000 + "x" + "</div>" * 30_000 + "</form><article>Text</article>" + "<button>" * 30_000, html_text.labelled_tree())
+    assert text == "Text" and time.perf_counter() - start < 3
+
+
 def test_personal_data_formats():
     # made-up identifiers
     text = "a.b@c.de, x@y @z.com@w.org é 1.2.3.4.5.6.7.8 999.1.1.1, 4111 1111-1111 1111, 4111111111111112, +1 (212) 555-0100."
@@ -141,6 +178,12 @@ def test_personal_data_formats():
     ]
 
 
+def test_addresses_with_very_many_zeros():
+    zeros = "0" * 5000
+    assert personal_data.formatted_data(f"{zeros}1.2.{zeros}.4") == [("ip", 0, 10_006)]
+    assert personal_data.formatted_data(f"1.2.3.{'9' * 5000}") == []
+
+
 def test_personal_data_base_matches_plain_patterns():
     plain = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
     rnd = random.Random(2)
@@ -229,7 +272,6 @@ def test_token_counts_of_odd_texts(spark):
 
 def test_packing_places_every_token_once(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    tokenizers = pytest.importorskip("tokenizers")
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [*made_up_texts(), "<|endoftext|> 's", "a <|endoftext|><|endoftext|>\n b <|endoftext|", "a\x1c  b  c"]
     capacity = 64
@@ -246,6 +288,15 @@ def test_packing_places_every_token_once(spark):
     assert packed.sequence_id.nunique() <= 1.02 * total / capacity + 1
 
 
+def test_texts_that_the_fast_encoder_refuses(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a" + " " * 1_200_000 + "b", "\n" * 1_200_000, "plain"]
+    pieces = packing.token_pieces(table(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity=1 << 21, carry=["doc_id"])
+    found = {r["doc"]["doc_id"]: np.frombuffer(r["token_ids"], "<u4").tolist() for r in pieces.collect()}
+    assert found == {i: [*whole.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_benchmark_passages_match_brute_force(spark):
     rnd = random.Random(4)
     text = lambda k: " ".join(rnd.choices(["a", "B", "c-d", "é"], k=k))

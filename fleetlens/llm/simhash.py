@@ -146,9 +146,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     """
     groups = near_duplicates(docs, shingle, max_bits)
     named = F.col("doc_id") == F.col("component_id")
-    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.count_if(named).alias("n_named"))
-    kept = docs.join(ids.where("n_named = 0"), "doc_id", "left_anti")
+    counted = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.count_if(named).alias("n_named"))
+    ids = stage(counted, "document-groups")
+    # a table of its own: usually few rows, which are then broadcast, so the texts are not shuffled
+    gone = stage(ids.where("n_named = 0").select("doc_id"), "near-duplicates")
+    kept = docs.join(gone, "doc_id", "left_anti")
     repeated = ids.where("n > 1 and n_named > 0")
+    if repeated.isEmpty():  # no id stands for several rows, so the ids alone decide
+        return kept.select(docs.columns)
     compute = lambda: lambda texts: [[fingerprint(t, shingle) for t in texts]]
     marked = map_texts(kept.join(repeated, "doc_id", "left_semi"), compute, "fingerprint bigint", None)
     own = groups.where(named).select(F.col("doc_id").alias("id"), F.col("fingerprint").alias("print"))

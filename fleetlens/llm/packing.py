@@ -28,7 +28,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
-from tokenizers import Tokenizer
 
 from fleetlens.llm.rows import as_doc, quoted
 from fleetlens.session import stage
@@ -39,6 +38,10 @@ BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
+#: Texts of a task that are held as tokens at a time.
+_TEXTS_AT_ONCE = 500
+
+
 def text_encoder(ranks: bytes, special_tokens: dict[str, int] = SPECIAL_TOKENS) -> tiktoken.Encoding:
     """Byte-level BPE encoder from the contents of a rank file and the ids of special tokens."""
     pairs = (line.split() for line in ranks.splitlines())
@@ -75,9 +78,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
             try:
                 return encoder.encode_to_numpy(text, allowed_special="all")
             except ValueError:
+                from tokenizers import Tokenizer  # rarely needed, so most tasks spare its memory
+
                 return np.array(Tokenizer.from_str(vocabulary.value).encode(text, add_special_tokens=False).ids, "<u4")
 
-        for batch in batches:
+        for batch in (b.slice(i, _TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), _TEXTS_AT_ONCE)):
             rows, piece, start, length, ids = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 tokens = encode(text or "").tobytes() + tail
@@ -211,10 +216,11 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     numbered = stage(source.mapInArrow(number, result), "pieces")
     counts = numbered.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = counts.select("length", "part", before.alias("before"))
+    # written, so that its size is known and it is broadcast where it is small enough
+    starts = stage(counts.select("length", "part", "n", before.alias("before")), "first-places")
 
     histogram = np.zeros(capacity, np.int64)
-    for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most ``capacity`` rows
+    for row in starts.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most ``capacity`` rows
         histogram[row["length"] - 1] = row["n"]
     by_length: dict[int, list] = defaultdict(list)
     for n, *slot in _slots(plan_patterns(histogram, capacity)):
@@ -232,7 +238,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             out[at, 0], out[at, 1] = sequence[k] + nth, offset[k] + inside * n
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    placed = numbered.join(starts, ["length", "part"]).select("row.*", place("length", F.col("before") + F.col("nth")).alias("at"))
+    placed = numbered.join(starts.drop("n"), ["length", "part"]).select("row.*", place("length", F.col("before") + F.col("nth")).alias("at"))
     return placed.select(*[F.col(quoted(c)) for c in pieces.columns], "at.sequence_id", "at.offset")
 
 

@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, data folder); its result is written as Parquet and
 read again as the next stage's ``docs``.  All but the last return the columns of ``documents``.
+
+Null, empty and blank texts fail the quality rules and go in the first stage.  Rows repeated under one
+doc_id with one text end as one row.  Empty tables give empty results.  Texts are read whole in every stage.
 """
 
 from __future__ import annotations

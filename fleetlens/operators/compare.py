@@ -136,6 +136,25 @@ def compare_result_sets(baseline: DataFrame, current: DataFrame, tolerance: floa
     return _graded(_metric_pairs(joined, BASELINE_METRICS, ["test_name"]), ["test_name"], tolerance)
 
 
+def saved_baseline_check(baseline: DataFrame, current: DataFrame, test: str | None = None, tolerance: float = 5.0) -> DataFrame:
+    """Regression check of each cluster's results against a separately kept set, such as the history before an upgrade.
+
+    Each set gives its latest good result per cluster and test, named by its uuid; the rules are those of
+    ``compare_to_baseline``, with 'degraded' for the worse direction.  Tests found in one set only give no row.
+    """
+    def best(results: DataFrame, side: str, uuid: str) -> DataFrame:
+        if test is not None:
+            results = results.where(F.col("test_name") == test)
+        return latest_results(results, [m.key for m in BASELINE_METRICS]).select(
+            "cluster_name", "test_name", F.col("uuid").alias(uuid), _values(BASELINE_METRICS, side))
+
+    keep = ["cluster_name", "test_name", "baseline_uuid", "current_uuid"]
+    joined = best(baseline, "_first", "baseline_uuid").join(best(current, "_second", "current_uuid"), keep[:2])
+    checked = _graded(_metric_pairs(joined, BASELINE_METRICS, keep), keep, tolerance)
+    return checked.replace("regressed", "degraded", "status").select(
+        *keep[:2], "metric", *keep[2:], "baseline_value", "current_value", "change_pct", "status")
+
+
 def comparison_summary(comparison: DataFrame) -> DataFrame:
     """Count and share of each status per compared pair of a compare_clusters or compare_to_baseline output."""
     cols = comparison.columns

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.operators import compare, history, insights, validate
+from fleetlens.operators import compare, disks, history, insights, validate
+from fleetlens.session import job_folder, stage
 from fleetlens.sources.tables import read_results as _read_results
 from fleetlens.sources.tables import read_table, table_path
 
@@ -138,3 +140,27 @@ def instance_type_fitness(spark: SparkSession, root: str) -> DataFrame:
     """How well each machine type meets the disk thresholds, to choose hardware for control-plane nodes."""
     checks = validate.validate_thresholds(_results(spark, root), read_table(spark, root, "thresholds"))
     return validate.machine_fitness(checks, read_table(spark, root, "nodes"))
+
+
+def saved_baseline_check(spark: SparkSession, root: str, since: str = "2026-06-01") -> DataFrame:
+    """Every metric's verdict on the results from ``since`` on, against the history before; also writes the
+    number of each status per cluster."""
+    results, new = _results(spark, root), F.col("timestamp") >= F.lit(since).cast("timestamp_ntz")
+    checked = stage(compare.saved_baseline_check(results.where(~new), results.where(new)), "saved_baseline_check")
+    checked.groupBy("cluster_name", "status").count().write.parquet(job_folder(spark, "saved_baseline_check_counts"))
+    return checked
+
+
+def performance_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Since when a cluster's disks have been slower or faster."""
+    return disks.performance_shifts(_results(spark, root))
+
+
+def benchmark_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Control-plane nodes never tested, and tests that keep failing."""
+    return disks.benchmark_coverage(read_table(spark, root, "nodes"), read_table(spark, root, "workloads"), _results(spark, root))
+
+
+def disk_speed_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Whether slow disks cost API calls."""
+    return disks.disk_speed_impact(read_table(spark, root, "operations"), _results(spark, root))

@@ -55,11 +55,19 @@ def _norm(v):
     return v
 
 
+def _with_source(df: pd.DataFrame, columns: list[str]) -> list[tuple[tuple, tuple]]:
+    """Rounded rows in order, each with the values it was made from."""
+    out = [(tuple(_norm(x) for x in rec), rec) for rec in df[columns].itertuples(index=False, name=None)]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r[0]))
+
+
 def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return [rounded for rounded, _ in _with_source(df, columns)]
+
+
+def _either_side(a, b) -> bool:
+    """Whether two numbers are the same but for float noise, which may round them to different neighbours."""
+    return isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-12)
 
 
 def spark_pandas(sdf, columns: list[str]) -> pd.DataFrame:
@@ -68,8 +76,9 @@ def spark_pandas(sdf, columns: list[str]) -> pd.DataFrame:
 
 def assert_same(spark_df, expected: pd.DataFrame) -> None:
     columns = list(expected.columns)
-    got = rows(spark_pandas(spark_df, columns), columns)
-    want = rows(expected, columns)
+    got = _with_source(spark_pandas(spark_df, columns), columns)
+    want = _with_source(expected, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n duckdb {w}"
+    for (g, g_source), (w, w_source) in zip(got, want):
+        same = all(a == b or _either_side(x, y) for a, b, x, y in zip(g, w, g_source, w_source))
+        assert same, f"first difference:\n spark {g}\n duckdb {w}"

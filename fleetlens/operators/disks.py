@@ -9,7 +9,7 @@ from fleetlens.catalog import COMPARE_METRICS
 from fleetlens.functions.columns import pct
 from fleetlens.operators.common import as_of_join, long_metrics
 from fleetlens.operators.compare import baseline_status
-from fleetlens.operators.health import SNAPSHOT, control_plane_nodes
+from fleetlens.operators.health import control_plane_nodes, latest_snapshot
 from fleetlens.operators.logs import timed_out
 from fleetlens.operators.validate import grade
 from fleetlens.sources.tables import clean_results
@@ -47,8 +47,7 @@ def benchmark_coverage(nodes: DataFrame, workloads: DataFrame, results: DataFram
     ``failed_since`` counts the failed attempts after the last good one, ``last_error`` is the newest of their errors.
     The catalogue's test names are repeated for each node, which is what the report lists.
     """
-    latest = nodes.groupBy("cluster_name").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    current = control_plane_nodes(nodes.join(latest, SNAPSHOT, "left_semi"))
+    current = control_plane_nodes(latest_snapshot(nodes))
     tests = workloads.agg(F.collect_set("test_name")).scalar()
     wanted = current.select("cluster_name", F.col("name").alias("node_name"), F.explode(tests).alias("test_name"))
 

@@ -18,6 +18,12 @@ OOM_POD_SELECTOR = "app=oom-simulator,scenario=stateful-oom"
 READY_RULES = ("containers", "lenient", "conditions")
 
 
+def latest_snapshot(objects: DataFrame) -> DataFrame:
+    """The rows of each cluster's latest snapshot."""
+    latest = objects.groupBy("cluster_name").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    return objects.join(latest, SNAPSHOT, "left_semi")
+
+
 def _ready_condition(conditions: str = "conditions") -> Column:
     """The status of the first condition of type Ready is exactly 'True'; none counts as false."""
     first = F.get(F.filter(conditions, lambda c: c["type"] == "Ready"), 0)

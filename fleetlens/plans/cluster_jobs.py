@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import changes, health, inventory, scaling
+from fleetlens.operators import changes, fleet, health, inventory, scaling
 from fleetlens.session import job_folder
 from fleetlens.sources.tables import read_table
 
@@ -147,3 +147,9 @@ def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
 def build_scaling_study(spark: SparkSession, root: str) -> DataFrame:
     """Build-job completion by cluster size, to see how much faster larger clusters finish and whether fewer jobs fail."""
     return scaling.build_scaling_study(_t(spark, root, "job_polls"), _t(spark, root, "nodes"))
+
+
+def fleet_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every cluster's disks, nodes, pods and latest runs on one page."""
+    names = ("clusters", "nodes", "results", "thresholds", "pods", "job_polls", "operations")
+    return fleet.fleet_health_report({name: read_table(spark, root, name) for name in names})

@@ -6,8 +6,13 @@ object.  Files are laid out as
 layout Spark's partitioned writers produce), where ``<kind>`` is the lower-case
 plural name, ``<time>`` is ISO text, and ``run=`` may be absent.  The path gives
 cluster, run and snapshot time, so the objects need not repeat them.  Each file
-is read whole by one task; large snapshots are best dumped per namespace.  The
-objects are exploded and typed with native expressions, so no Python runs per object.
+is read whole by one task; large snapshots are best dumped per namespace.
+
+Many dumps are better packed, as a file each puts millions of tiny files on the
+shared store.  Files below ``<root>/packed/kind=<kind>/`` hold one dump per line:
+``{"cluster": ..., "run": ..., "snapshot": <time>, "document": <list or object>}``.
+
+The objects are exploded and typed with native expressions, so no Python runs per object.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from fleetlens.functions.columns import folder_value, iso_to_utc, strict_json
+from fleetlens.functions.columns import folder_value, iso_to_utc, let, strict_json
 from fleetlens.schemas import schema_of
 from fleetlens.session import stage
 
@@ -133,26 +138,52 @@ def _folder(name: str) -> Column:
     return folder_value(F.col("file"), name)
 
 
+def _dump_texts(spark: SparkSession, path: str, kinds: dict[str, str], packed: bool) -> DataFrame | None:
+    """The text ``doc`` of every dump file of ``kinds`` below ``path``, or of every line if they are packed; None without such files."""
+    try:
+        reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+        text = reader.text(f"{path.rstrip('/')}/kind={{{','.join(kinds)}}}", wholetext=not packed)
+    except AnalysisException:
+        return None
+    return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("doc"))
+
+
+def _dumps(spark: SparkSession, path: str, kinds: dict[str, str], document: StructType) -> DataFrame | None:
+    """Every dump of ``kinds``, parsed: its ``file``, ``place`` (what tells it from all others), cluster, run, snapshot and text."""
+    files = _dump_texts(spark, path, kinds, packed=False)
+    lines = _dump_texts(spark, f"{path.rstrip('/')}/packed", kinds, packed=True)
+    if files is not None:
+        files = files.select("file", F.col("file").alias("place"), *[_folder(name).alias(name) for name in ("cluster", "run", "snapshot")],
+                             "doc", F.from_json("doc", document).alias("parsed"))
+    if lines is not None:
+        line = StructType([*StructType.fromDDL("cluster STRING, run STRING, snapshot STRING"), StructField("document", document)])
+        lines = lines.where(F.trim("doc") != "").withColumn("line", F.from_json("doc", line)).select(
+            "file", F.concat("file", F.lit("\n"), "doc").alias("place"), "line.cluster", "line.run", "line.snapshot",
+            "doc", F.col("line.document").alias("parsed"))
+    return files.union(lines) if files is not None and lines is not None else files if lines is None else lines
+
+
 def _parsed_dumps(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The table's columns for every dumped object, with ``path`` and a ``reason`` for files that hold none."""
+    """The table's columns for every dumped object, with ``path`` and a ``reason`` for dumps that hold none."""
     about = OBJECT_TABLES[table]
-    try:
-        text = spark.read.option("recursiveFileLookup", "true").text(f"{path.rstrip('/')}/kind={{{','.join(about.kinds)}}}", wholetext=True)
-    except AnalysisException:  # no dumps of these kinds
-        return spark.createDataFrame([], StructType([*schema_of(table), *StructType.fromDDL("path STRING, reason STRING")]))
     element = StructType.fromDDL(about.fields)
-    files = text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("doc"), F.from_json(
-        "value", StructType([StructField("items", ArrayType(element)), *element])).alias("parsed"))
-    single = F.struct(*[F.col(f"parsed.{f.name}") for f in element])
-    named = F.col("parsed.items").isNotNull() | F.col("parsed.metadata.name").isNotNull()
-    reason = F.when(strict_json("doc").isNull(), "not one JSON document").when(~named, "no objects")
-    found = F.when(reason.isNotNull(), F.array(F.lit(None).cast(element))).otherwise(F.coalesce("parsed.items", F.array(single)))
+    dumps = _dumps(spark, path, about.kinds, StructType([StructField("items", ArrayType(element)), *element]))
+    if dumps is None:  # no dumps of these kinds
+        return spark.createDataFrame([], StructType([*schema_of(table), *StructType.fromDDL("path STRING, reason STRING")]))
+
+    def objects_in(document: Column) -> Column:
+        single = F.struct(*[document[f.name].alias(f.name) for f in element])
+        return F.coalesce(document["items"], F.when(document["metadata"]["name"].isNotNull(), F.array(single)))
+
+    dumps = dumps.withColumn("objects", let(F.col("parsed"), objects_in))
+    reason = F.when(strict_json("doc").isNull(), "not one JSON document").when(F.col("objects").isNull(), "no objects")
+    found = F.when(reason.isNotNull(), F.array(F.lit(None).cast(element))).otherwise(F.col("objects"))
     kinds = F.create_map(*[F.lit(x) for pair in about.kinds.items() for x in pair])
-    objects = files.select(
-        F.substring(F.sha2("file", 256), 1, 16).alias("_file_key"),
-        _folder("cluster").alias("cluster_name"),
-        iso_to_utc(_folder("snapshot")).alias("snapshot_ts"),
-        _folder("run").alias("run_id"),
+    objects = dumps.select(
+        F.substring(F.sha2("place", 256), 1, 16).alias("_dump_key"),
+        F.col("cluster").alias("cluster_name"),
+        iso_to_utc("snapshot").alias("snapshot_ts"),
+        F.col("run").alias("run_id"),
         kinds[_folder("kind")].alias("kind"),
         F.col("file").alias("path"),
         reason.alias("reason"),
@@ -161,8 +192,8 @@ def _parsed_dumps(spark: SparkSession, path: str, table: str) -> DataFrame:
     o = F.col("o")
     uid = o["metadata"]["uid"]
     own = about.columns(o) | {
-        "row_id": F.coalesce(uid, F.concat_ws("-", "_file_key", F.col("_pos").cast("string"))),
-        "obs_id": F.coalesce(uid.try_cast("bigint"), F.xxhash64("_file_key", "_pos")),
+        "row_id": F.coalesce(uid, F.concat_ws("-", "_dump_key", F.col("_pos").cast("string"))),
+        "obs_id": F.coalesce(uid.try_cast("bigint"), F.xxhash64("_dump_key", "_pos")),
         "observed_ts": F.col("snapshot_ts"),
         "namespace": o["metadata"]["namespace"],
         "name": o["metadata"]["name"],
@@ -183,8 +214,8 @@ def read_snapshot_dumps(spark: SparkSession, path: str, table: str) -> DataFrame
 def load_snapshot_dumps(spark: SparkSession, path: str, out: str) -> dict[str, DataFrame]:
     """Load the dumps of all kinds below ``path`` into typed tables in the new folder ``out``; returns them by name.
 
-    Besides the snapshot tables there is ``rejects`` (path, reason): one row for each file that is not one JSON
-    document or holds no object.  The objects of all other files are loaded.  Each file is read once.
+    Besides the snapshot tables there is ``rejects`` (path, reason): one row for each file, or line of a packed file, that
+    is not one JSON document or holds no object.  The objects of all other dumps are loaded.  Each file is read once.
     """
     rejects = []
     for table in OBJECT_TABLES:

@@ -3,7 +3,7 @@
 import json
 import os
 
-from fleetlens.sources.snapshots import read_snapshot_dumps
+from fleetlens.sources.snapshots import load_snapshot_dumps, read_snapshot_dumps
 
 
 def _write(root, kind, cluster, snapshot, doc):
@@ -40,3 +40,19 @@ def test_list_and_single_documents(spark, scratch):
     ns = read_snapshot_dumps(spark, scratch, "resources").collect()
     assert [(r.cluster_name, r.kind, r.name, r.phase, r.labels["stress-test"]) for r in ns] == [
         ("c2", "Namespace", "ns", "Active", "true")]
+
+
+def test_packed_dumps_are_read_by_line_beside_single_files(spark, scratch):
+    # Made-up dumps for the test: a list, a single object, a cut-off line and an error message, then a file of its own.
+    origin = {"cluster": "a/b", "run": None, "snapshot": "2026-01-01T00:00:00.000001Z"}
+    named = lambda name: {"metadata": {"name": name}}
+    lines = [json.dumps(origin | {"document": d}) for d in ({"items": [named("n1"), named("n2")]}, named("n3"), {"message": "Unauthorized"})]
+    os.makedirs(f"{scratch}/in/packed/kind=nodes")
+    with open(f"{scratch}/in/packed/kind=nodes/some.json", "w") as fh:
+        fh.write("\n".join([*lines, lines[0][:-9], ""]))
+    _write(f"{scratch}/in", "nodes", "c1", "2026-01-01T00:00:00Z", named("n4"))
+    loaded = load_snapshot_dumps(spark, f"{scratch}/in", f"{scratch}/out")
+    rows = loaded["nodes"].collect()
+    assert sorted((r.name, r.cluster_name, r.snapshot_ts.microsecond) for r in rows) == [("n1", "a/b", 1), ("n2", "a/b", 1), ("n3", "a/b", 1), ("n4", "c1", 0)]
+    assert len({r.row_id for r in rows}) == 4
+    assert sorted(r.reason for r in loaded["rejects"].collect()) == ["no objects", "not one JSON document"]

@@ -175,20 +175,22 @@ def _parsed_dumps(spark: SparkSession, path: str, table: str) -> DataFrame:
         single = F.struct(*[document[f.name].alias(f.name) for f in element])
         return F.coalesce(document["items"], F.when(document["metadata"]["name"].isNotNull(), F.array(single)))
 
-    dumps = dumps.withColumn("objects", let(F.col("parsed"), objects_in))
+    # What holds for a whole dump is found before its objects get rows of their own, so each dump is parsed once. The outer
+    # generator matters: for the plain one Spark adds a filter on the list, which parses every dump several times more.
     reason = F.when(strict_json("doc").isNull(), "not one JSON document").when(F.col("objects").isNull(), "no objects")
-    found = F.when(reason.isNotNull(), F.array(F.lit(None).cast(element))).otherwise(F.col("objects"))
     kinds = F.create_map(*[F.lit(x) for pair in about.kinds.items() for x in pair])
-    objects = dumps.select(
-        F.substring(F.sha2("place", 256), 1, 16).alias("_dump_key"),
-        F.col("cluster").alias("cluster_name"),
-        iso_to_utc("snapshot").alias("snapshot_ts"),
-        F.col("run").alias("run_id"),
-        kinds[_folder("kind")].alias("kind"),
-        F.col("file").alias("path"),
-        reason.alias("reason"),
-        F.posexplode(found).alias("_pos", "o"),
-    )
+    about_dump = {
+        "_dump_key": F.substring(F.sha2("place", 256), 1, 16),
+        "cluster_name": F.col("cluster"),
+        "snapshot_ts": iso_to_utc("snapshot"),
+        "run_id": F.col("run"),
+        "kind": kinds[_folder("kind")],
+        "path": F.col("file"),
+        "reason": reason,
+    }
+    dumps = dumps.withColumn("objects", let(F.col("parsed"), objects_in)).select(*[c.alias(name) for name, c in about_dump.items()], "objects")
+    found = F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("objects")))
+    objects = dumps.select(*about_dump, found.alias("_pos", "o")).where("reason is not null or _pos is not null")
     o = F.col("o")
     uid = o["metadata"]["uid"]
     own = about.columns(o) | {
@@ -198,8 +200,10 @@ def _parsed_dumps(spark: SparkSession, path: str, table: str) -> DataFrame:
         "namespace": o["metadata"]["namespace"],
         "name": o["metadata"]["name"],
         "labels": o["metadata"]["labels"],
+        # only dumps without objects have a reason; said this way, a filter on it stays behind the generator
+        "reason": F.when(F.col("_pos").isNull(), F.col("reason")),
     }
-    return objects.select(*[own[c].alias(c) if c in own else F.col(c) for c in schema_of(table).names], "path", "reason")
+    return objects.select(*[own[c].alias(c) if c in own else F.col(c) for c in [*schema_of(table).names, "path", "reason"]])
 
 
 def read_snapshot_dumps(spark: SparkSession, path: str, table: str) -> DataFrame:

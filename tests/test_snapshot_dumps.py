@@ -1,5 +1,7 @@
 """Reading API-style object dumps into typed snapshot tables."""
 
+import contextlib
+import io
 import json
 import os
 
@@ -56,3 +58,19 @@ def test_packed_dumps_are_read_by_line_beside_single_files(spark, scratch):
     assert sorted((r.name, r.cluster_name, r.snapshot_ts.microsecond) for r in rows) == [("n1", "a/b", 1), ("n2", "a/b", 1), ("n3", "a/b", 1), ("n4", "c1", 0)]
     assert len({r.row_id for r in rows}) == 4
     assert sorted(r.reason for r in loaded["rejects"].collect()) == ["no objects", "not one JSON document"]
+
+
+def test_a_dump_is_parsed_once_however_many_objects_it_holds(spark, scratch):
+    # Made-up dumps for the test: one of two nodes, and an empty one.
+    lines = [json.dumps({"cluster": "c", "run": None, "snapshot": "2026-01-01T00:00:00Z", "document": {"items": items}})
+             for items in ([{"metadata": {"name": "n1"}}, {"metadata": {"name": "n2"}}], [])]
+    os.makedirs(f"{scratch}/packed/kind=nodes")
+    with open(f"{scratch}/packed/kind=nodes/some.json", "w") as fh:
+        fh.write("\n".join(lines))
+    nodes = read_snapshot_dumps(spark, scratch, "nodes")
+    assert sorted(r.name for r in nodes.collect()) == ["n1", "n2"]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        nodes.explain()
+    above, below = out.getvalue().split("Generate ", 1)
+    assert below.count("from_json(") == 1 and "from_json(" not in above and "parseJson(" not in above

performance_shifts: shuffle whole results and sort only the days that can hold the shift

Symptom: finding level changes shuffled 33 times as much as the results table holds on disk.
Evidence: every result was split into one row per metric, with its names and uuid, before five of the shuffles; on 510,145 results (29 MB) 971 MB were written and 1163 MB read.
Fix: results are shuffled as whole rows and split into metrics afterwards; sums per day limit what a split within a day can gain, so only days that can hold the best split are sorted value by value.
Effect: at 1 GB of input CPU 1043 -> 351 s, shuffle 9.33 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.62 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 822 -> 285 MB; at 6 GB of input CPU 4455 -> 1131 s, shuffle 57.79 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.75 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 961 -> 339 s, shuffle 9.33 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.62 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 822 -> 285 MB.

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import COMPARE_METRICS
 from fleetlens.functions.columns import pct
-from fleetlens.operators.common import as_of_join, long_metrics
+from fleetlens.operators.common import as_of_join, long_metrics, metric_value
 from fleetlens.operators.compare import baseline_status
 from fleetlens.operators.health import control_plane_nodes, latest_snapshot
 from fleetlens.operators.logs import timed_out
@@ -73,42 +73,74 @@ def performance_shifts(results: DataFrame, least: int = 10, tolerance: float = 5
     the mean of all ``n`` values, ``a`` and ``b`` are the sizes of the parts.  The greatest gain wins; gains within a billionth
     of the undivided sum count as equal, and the earliest of them is taken.  Series that are too short or constant give no row.
 
-    Sums run within a day and start from those of the days before, so a long series is not sorted in one task.
+    Sums per day give the gain of every split between two days and a limit for those within a day, so only
+    days that can hold the best split are sorted.  Results move as whole rows and are split into metrics afterwards.
     """
-    good = clean_results(results).where(F.col("error").isNull())
-    values = long_metrics(good, COMPARE_METRICS, [*SERIES[:2], "timestamp", "uuid"]).where(
-        F.abs("value") < float("inf")).select(*SERIES, F.struct("timestamp", "uuid", "value").alias("at"))
-    series = values.groupBy(*SERIES).agg(
-        F.count("*").alias("n"), F.avg("at.value").alias("mean"), (F.var_pop("at.value") * F.count("*")).alias("cost"),
-        F.min("at.value").alias("low"), F.max("at.value").alias("high")).where(
-        (F.col("n") >= 2 * least) & (F.col("low") < F.col("high"))).drop("low", "high")
-
-    day = [*SERIES, "day"]
-    moved = values.join(series, SERIES).withColumns(
-        {"day": F.to_date("at.timestamp"), "off": F.col("at.value") - F.col("mean")})
-    earlier_days = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moved.groupBy(*day).agg(F.count("*").alias("size"), F.sum("off").alias("sum")).select(
-        *day, F.sum("size").over(earlier_days).alias("size_before"), F.sum("sum").over(earlier_days).alias("sum_before"))
-    earlier = Window.partitionBy(*day).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-
-    def so_far(value, carried: str):
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0)) + F.coalesce(carried, F.lit(0))
-
-    a, s = F.col("a"), F.col("s")
-    splits = moved.join(days, day).withColumns(
-        {"a": so_far(F.lit(1), "size_before"), "s": so_far(F.col("off"), "sum_before")}).where(
-        (a >= least) & (F.col("n") - a >= least)).select(
-        *SERIES, "at", "cost", (s * s * F.col("n") / (a * (F.col("n") - a))).alias("gain"))
-    greatest = splits.groupBy(*SERIES).agg(F.max("gain").alias("greatest"))
-    shifts = splits.join(greatest, SERIES).where(F.col("greatest") - F.col("gain") <= F.col("cost") * 1e-9).groupBy(*SERIES).agg(
+    good = clean_results(results).where(F.col("error").isNull()).withColumn("day", F.to_date("timestamp"))
+    days = _possible_days(_daily_sums(good), least)
+
+    at, a, s, n, equal = F.struct("timestamp", "uuid", "value"), F.col("a"), F.col("s"), F.col("n"), F.col("cost") * 1e-9
+    earlier = Window.partitionBy(*SERIES, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda value, carried: F.coalesce(F.sum(value).over(earlier), F.lit(0)) + F.col(carried)
+    splits = _with_values(good, days, [*SERIES[:2], "day"]).withColumn("at", at).withColumns(
+        {"a": so_far(F.lit(1), "size_before"), "s": so_far(F.col("value") - F.col("mean"), "off_before")}).where(
+        (a >= least) & (n - a >= least)).select(*SERIES, "at", "cost", "between_days", _gain(a, s, n).alias("gain"))
+    leading = splits.where(F.col("between_days").isNull() | (F.col("between_days") - F.col("gain") <= equal))
+    shifts = leading.withColumn("greatest", F.max("gain").over(Window.partitionBy(*SERIES))).where(
+        F.col("greatest") - F.col("gain") <= equal).groupBy(*SERIES).agg(
         F.min("at").alias("shift"), F.min_by(pct(F.col("gain"), F.col("cost")), "at").alias("explained_pct"))
 
-    later = F.col("at") >= F.col("shift")
-    parts = values.join(shifts, SERIES).groupBy(*SERIES).agg(
-        F.first("shift").alias("shift"), F.first("explained_pct").alias("explained_pct"),
+    later = at >= F.col("shift")
+    parts = _with_values(good, shifts, SERIES[:2]).groupBy(*SERIES, "shift", "explained_pct").agg(
         F.count_if(~later).alias("before"), F.count_if(later).alias("after"),
-        F.avg(F.when(~later, F.col("at.value"))).alias("mean_before"), F.avg(F.when(later, F.col("at.value"))).alias("mean_after"))
+        F.avg(F.when(~later, F.col("value"))).alias("mean_before"), F.avg(F.when(later, F.col("value"))).alias("mean_after"))
     change, status = baseline_status(F.col("mean_before"), F.col("mean_after"), F.col("metric"), tolerance)
     return parts.select(
         *SERIES, F.col("shift.uuid").alias("shift_uuid"), F.col("shift.timestamp").alias("shift_ts"), "before", "after",
         "mean_before", "mean_after", "explained_pct", change.alias("change_pct"), status.alias("status"))
+
+
+def _gain(a: Column, s: Column, n: Column) -> Column:
+    """By how much a split after ``a`` of ``n`` values lowers the squared differences, see ``performance_shifts``."""
+    return s * s * n / (a * (n - a))
+
+
+def _with_values(good: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row of ``wanted`` with the results of its ``keys`` and their finite ``value`` of its ``metric``."""
+    value = metric_value(F.col("metric"), [m.key for m in COMPARE_METRICS])
+    return good.join(wanted, keys).withColumn("value", value).where(F.abs("value") < float("inf"))
+
+
+def _daily_sums(good: DataFrame) -> DataFrame:
+    """Per series and day: number, total, range and spread (squared differences from the day's mean) of the values."""
+    test_day = [*SERIES[:2], "day"]
+    values = long_metrics(good.repartition(*test_day), COMPARE_METRICS, test_day).where(F.abs("value") < float("inf"))
+    return values.groupBy(*SERIES, "day").agg(
+        F.count("*").alias("size"), F.sum("value").alias("total"), (F.var_pop("value") * F.count("*")).alias("spread"),
+        F.min("value").alias("low"), F.max("value").alias("high"))
+
+
+def _possible_days(days: DataFrame, least: int) -> DataFrame:
+    """The days that can hold the best split of their series, with what the days before them sum up to.
+
+    Differences from the day's own mean never sum up to more than ``sqrt(spread * size) / 2``.  Within a day, ``s`` is
+    at most that far beyond its values at the day's ends, which limits the gain of every split there.
+    ``between_days`` is the greatest gain of a split between two days.
+    """
+    size, n, a, s = F.col("size"), F.col("n"), F.col("a"), F.col("s")
+    series = Window.partitionBy(*SERIES)
+    before = series.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    off = F.col("total") - size * F.col("mean")
+    sums = days.withColumns({
+        "n": F.sum("size").over(series), "mean": F.sum("total").over(series) / F.sum("size").over(series),
+        "varies": F.min("low").over(series) < F.max("high").over(series)}).where((n >= 2 * least) & F.col("varies")).withColumns({
+            "cost": F.sum(F.col("spread") + off * off / size).over(series),
+            "a": F.coalesce(F.sum(size).over(before), F.lit(0)), "s": F.coalesce(F.sum(off).over(before), F.lit(0))})
+
+    first, last = F.greatest(a, F.lit(least)), F.least(a + size, n - least)
+    farthest = F.greatest(F.abs(s), F.abs(s + off)) + F.sqrt(F.col("spread") * size) / 2
+    limit = F.greatest(_gain(first, farthest, n), _gain(last, farthest, n))
+    between_days = F.max(F.when((a >= least) & (n - a >= least), _gain(a, s, n))).over(series)
+    return sums.withColumn("between_days", between_days).where(first <= last).where(
+        F.col("between_days").isNull() | (F.col("between_days") - limit <= F.col("cost") * 1e-9)).select(
+        *SERIES, "day", "n", "mean", "cost", "between_days", a.alias("size_before"), s.alias("off_before"))

@@ -1,7 +1,10 @@
 """Level changes, baselines kept apart, and tests never run, on rows made up for the test."""
 
+import contextlib
 import datetime as dt
+import io
 import random
+import re
 
 from fleetlens.operators import compare, disks
 from tests.rows import T0, frame, result, results_df
@@ -27,6 +30,43 @@ def test_equal_gains_take_the_earliest_split(spark):
     assert (shift["shift_uuid"], shift["mean_before"], shift["change_pct"], shift["status"]) == ("u010", 0.0, None, "undefined")
 
 
+def test_best_split_of_busy_days_copies_and_unknown_times(spark):
+    """Against a search over all splits: many values a day, rows stored twice, and rows without a time, which come first."""
+    rnd = random.Random(5)
+    rows, series = [], {}
+    for k in range(12):
+        level, at = 100.0, T0
+        for i in range(rnd.randint(20, 90)):
+            at += dt.timedelta(minutes=rnd.choice((1, 50, 1500)))
+            level *= rnd.choice((1, 1, 1, 1.1, 0.9))
+            found = (at if rnd.random() < 0.9 else None, f"u{k:02}-{i:03}", round(level + rnd.random(), 3))
+            copies = rnd.choice((1, 1, 2, 3))
+            series.setdefault(f"t{k}", []).extend([found] * copies)
+            rows += [result(found[1], test=f"t{k}", ts=found[0], sync_avg_us=found[2])] * copies
+
+    def best(found):
+        found.sort(key=lambda x: (x[0] is not None, x))
+        values, n = [x[2] for x in found], len(found)
+        mean = sum(values) / n
+        gains = {i: sum(v - mean for v in values[:i]) ** 2 * n / (i * (n - i)) for i in range(10, n - 9) if found[i][0]}
+        shift = found[max(gains, key=gains.get)]
+        before = found.index(shift)
+        return shift[1], before, n - before, round(sum(values[:before]) / before, 6), round(sum(values[before:]) / (n - before), 6)
+
+    got = {r["test_name"]: (r["shift_uuid"], r["before"], r["after"], round(r["mean_before"], 6), round(r["mean_after"], 6))
+           for r in disks.performance_shifts(results_df(spark, rows)).collect()}
+    assert got == {test: best(found) for test, found in series.items()}
+
+
+def test_level_changes_shuffle_whole_results_and_days(spark):
+    shifts = disks.performance_shifts(results_df(spark, [result("a", iops_read=5.0)]))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        shifts.explain()
+    # results by day for the sums, by day for the splits and by test for the means; the rest are days and single splits
+    assert len(re.findall(r"Exchange hashpartitioning", out.getvalue())) <= 7
+
+
 def test_a_set_checked_against_itself_is_similar(spark):
     same = results_df(spark, [result("a", iops_read=5.0, cpu_sys_pct=0.0), result("b", cluster="c2", iops_read=7.0), result("c", test="t2", error="x")])
     found = {(r["cluster_name"], r["metric"]): r["status"] for r in compare.saved_baseline_check(same, same).collect()}

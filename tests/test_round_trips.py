@@ -1,5 +1,7 @@
 """Round trips and reruns: ingest, history merge, report export/import, streams against batch."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -194,3 +196,24 @@ def test_report_archive_of_mixed_files(spark, scratch):
     assert sorted(r.run_uuid for r in docs.collect()) == ["a", "b", "c", "d", "e"]
     assert sorted(os.path.basename(r.path) for r in rejects.collect()) == ["half.json", "trailing.json"]
     assert sorted(r.uuid for r in reports.report_results(docs).collect()) == ["u-a", "u-b", "u-c", "u-d"]
+
+
+def test_archive_of_document_lines_is_read_without_regrouping(spark, scratch):
+    # Made up for the test: two files of documents with one result each, then a file of blank lines beside them.
+    os.makedirs(f"{scratch}/lines")
+    for name in ("a", "b"):
+        with open(f"{scratch}/lines/{name}.json", "w") as fh:
+            fh.writelines(f'{{"run_uuid": "{name}{i}", "results": [{{"uuid": "u-{name}{i}"}}]}}\n' for i in range(3))
+    runs = [f"{name}{i}" for name in ("a", "b") for i in range(3)]
+    docs, rejects = reports.read_run_reports(spark, f"{scratch}/lines")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        docs.explain()
+    assert "Join" not in out.getvalue() and "Exchange" not in out.getvalue()
+    assert sorted(r.run_uuid for r in docs.collect()) == runs and rejects.columns == ["path", "reason"] and rejects.isEmpty()
+
+    with open(f"{scratch}/lines/blank.json", "w") as fh:
+        fh.write("\n\n")
+    docs, rejects = reports.read_run_reports(spark, f"{scratch}/lines")
+    assert sorted(r.run_uuid for r in docs.collect()) == runs
+    assert [os.path.basename(r.path) for r in rejects.collect()] == ["blank.json"]
